@@ -65,16 +65,73 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Folder that holds the tables written by jobs."""
+    """Folder that holds the tables written by jobs.
+
+    In order: ``epiweek.warehouse.dir``; a folder below
+    ``spark.checkpoint.dir``; a folder below Spark's own
+    ``spark.sql.warehouse.dir`` (the cluster's managed-table location).
+    """
     try:
         configured = spark.conf.get(WAREHOUSE_CONF, None)
     except Exception:
         configured = None
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark) + "/epiweek-warehouse"
+    try:
+        return checkpoint_dir(spark) + "/epiweek-warehouse"
+    except RuntimeError:
+        pass
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/epiweek"
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run has used, for one run of job ``name``."""
     return f"{warehouse_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Jobs that hand batches to NumPy (``mapInPandas``) run code from this
+    package inside executors.  When the package is not installed on the
+    cluster, it is zipped once per session into the shared warehouse folder
+    (named by content hash) and registered with ``addPyFile``, which is what
+    ``spark-submit --py-files`` does.
+    """
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import epiweek
+
+    pkg_dir = os.path.dirname(os.path.abspath(epiweek.__file__))
+    base = os.path.dirname(pkg_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(pkg_dir)):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    info = zipfile.ZipInfo(os.path.relpath(full, base), (2020, 1, 1, 0, 0, 0))
+                    with open(full, "rb") as fh:
+                        zf.writestr(info, fh.read())
+    data = buf.getvalue()
+    digest = hashlib.sha256(data).hexdigest()[:16]
+    target = f"{warehouse_root(spark)}/_pylib/epiweek-{digest}.zip"
+    jvm, jsc = sc._jvm, sc._jsc
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        out.write(bytearray(data))
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
