@@ -140,3 +140,50 @@ def ignored_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch counts an insert-only load ignores because the key exists."""
     return S.ignored_revisions(table(spark, tables_dir, "occurrence_batches"),
                                table(spark, tables_dir, "occurrences"))
+
+
+# Reference SQL (DuckDB dialect) for the loads and history checks.
+
+STAGING_DUPLICATE_KEYS_SQL = """
+SELECT Disease, Region, Date, count(*) AS n_rows,
+       count(DISTINCT Current_Week_Occurrence_Count) AS n_counts,
+       min(Current_Week_Occurrence_Count) AS min_count,
+       max(Current_Week_Occurrence_Count) AS max_count
+FROM occurrences GROUP BY Disease, Region, Date HAVING count(*) > 1
+"""
+
+IGNORED_REVISIONS_SQL = """
+WITH b AS (SELECT DISTINCT job_id, Disease, Region, Date,
+                  Current_Week_Occurrence_Count AS batch_count FROM occurrence_batches),
+     r AS (SELECT Disease, Region, Date, min(Current_Week_Occurrence_Count) AS staging_min,
+                  max(Current_Week_Occurrence_Count) AS staging_max
+           FROM occurrences GROUP BY ALL)
+SELECT b.job_id, b.Disease, b.Region, b.Date, b.batch_count, r.staging_min, r.staging_max
+FROM b JOIN r USING (Disease, Region, Date)
+WHERE NOT EXISTS (SELECT 1 FROM occurrences o
+                  WHERE o.Disease = b.Disease AND o.Region = b.Region AND o.Date = b.Date
+                    AND o.Current_Week_Occurrence_Count = b.batch_count)
+"""
+
+LOAD_BATCHES_TO_STAGING_SQL = """
+WITH fresh AS (SELECT * FROM occurrence_batches b
+               WHERE NOT EXISTS (SELECT 1 FROM occurrences o WHERE o.Disease = b.Disease
+                                 AND o.Region = b.Region AND o.Date = b.Date)),
+     firsts AS (SELECT Disease, Region, Date, min(job_id) AS job_id FROM fresh GROUP BY ALL)
+SELECT f.Disease, f.Region, f.Current_Week_Occurrence_Count, f.Date, f.job_id
+FROM fresh f JOIN firsts USING (Disease, Region, Date, job_id)
+"""
+
+SEED_DISEASE_DICTIONARY_SQL = """
+SELECT s.disease_code, s.disease_label
+FROM (VALUES """ + ", ".join(
+    "(CAST({} AS BIGINT), '{}')".format(c, label.replace("'", "''")) for c, label in DEFAULT_SEEDS) + """
+) AS s(disease_code, disease_label)
+WHERE s.disease_code NOT IN (SELECT disease_code FROM disease_dic)
+"""
+
+TYPED_REGISTRY_LOAD_SQL = """
+SELECT model_id, name, gcs_path, model_path, disease_code,
+       coalesce(created_at, TIMESTAMPTZ '2025-01-01 00:00:00+00') AS created_at
+FROM model_runs WHERE model_id IS NOT NULL
+"""

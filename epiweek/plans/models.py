@@ -465,3 +465,45 @@ def weekly_train_predict(spark: SparkSession, tables_dir: str,
                          anchor: str = "latest", warehouse: str | None = None) -> DataFrame:
     """Train and register a model per tuned series, then forecast 8 weeks."""
     return predict_latest(spark, tables_dir, run_ts, token, anchor, 8, warehouse)
+
+
+# Reference SQL (DuckDB dialect) for the registry queries.
+
+ARTIFACT_KEYS_SQL = r"""
+SELECT path,
+       CASE WHEN regexp_full_match(path, 'pipeline/model_for_([0-9]+)/(.+)_metadata\.json')
+                 THEN 'sidecar'
+            WHEN regexp_full_match(path, 'pipeline/model_for_([0-9]+)/(.+)\.joblib') THEN 'model'
+            WHEN regexp_full_match(path, 'tunning_results/([0-9]+)/([0-9]+)_params\.json')
+                 THEN 'tuning'
+            ELSE 'other' END AS kind,
+       CASE WHEN regexp_full_match(path, 'pipeline/model_for_([0-9]+)/(.+)_metadata\.json')
+              OR regexp_full_match(path, 'pipeline/model_for_([0-9]+)/(.+)\.joblib')
+                 THEN regexp_extract(path, '^pipeline/model_for_([0-9]+)/', 1)
+            WHEN regexp_full_match(path, 'tunning_results/([0-9]+)/([0-9]+)_params\.json')
+                 THEN regexp_extract(path, '^tunning_results/([0-9]+)/', 1) END AS disease_code,
+       CASE WHEN regexp_full_match(path, 'pipeline/model_for_([0-9]+)/(.+)_metadata\.json')
+                 THEN regexp_extract(path, '^pipeline/model_for_[0-9]+/(.+)_metadata\.json$', 1)
+            WHEN regexp_full_match(path, 'pipeline/model_for_([0-9]+)/(.+)\.joblib')
+                 THEN regexp_extract(path, '^pipeline/model_for_[0-9]+/(.+)\.joblib$', 1)
+       END AS model_id
+FROM artifacts
+"""
+
+LATEST_MODEL_SQL = f"""
+WITH k AS ({ARTIFACT_KEYS_SQL})
+SELECT disease_code, max(model_id) AS model_id, arg_max(path, model_id) AS path
+FROM k WHERE kind = 'model' GROUP BY disease_code
+"""
+
+LATEST_MODEL_METADATA_SQL = f"""
+WITH l AS ({LATEST_MODEL_SQL}),
+     s AS (SELECT l.disease_code, l.model_id,
+                  CASE WHEN json_valid(a.body)
+                       THEN json_extract_string(a.body, '$.last_training_date') END AS t
+           FROM l JOIN artifacts a ON a.path = replace(l.path, '.joblib', '_metadata.json'))
+SELECT disease_code, model_id, CAST(try_strptime(t, '%Y-%m-%d') AS DATE) AS last_training_date
+FROM s
+WHERE regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  AND try_strptime(t, '%Y-%m-%d') IS NOT NULL
+"""

@@ -97,3 +97,47 @@ def job_run_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         (run_ts.isNotNull() & ids.is_uuid(token)).alias("valid"),
         F.when(run_ts.isNotNull() & token.isNotNull(), ids.model_id(run_ts, token))
         .alias("model_id"))
+
+
+# Reference SQL (DuckDB dialect) for the report-file audits.
+
+JOB_RUN_IDS_SQL = """
+WITH j AS (SELECT DISTINCT job_id FROM report_files),
+     p AS (SELECT job_id,
+                  CASE WHEN regexp_full_match(substr(job_id, 1, 15), '[0-9]{8}_[0-9]{6}')
+                       THEN try_strptime(substr(job_id, 1, 15), '%Y%m%d_%H%M%S') END AS run_ts,
+                  CASE WHEN regexp_matches(job_id, '^[^_]*_[^_]*_')
+                       THEN regexp_extract(job_id, '^[^_]*_[^_]*_(.*)$', 1) END AS token
+           FROM j)
+SELECT job_id, run_ts, token,
+       run_ts IS NOT NULL AND coalesce(regexp_full_match(token,
+         '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}'), false)
+         AS valid,
+       CASE WHEN run_ts IS NOT NULL AND token IS NOT NULL
+            THEN strftime(run_ts, '%Y%m%d%H%M') || '-' || token END AS model_id
+FROM p
+"""
+
+REPLAYED_REPORTS_SQL = """
+SELECT regexp_extract(path, '[^/]*$') AS file_name, count(DISTINCT job_id) AS n_jobs,
+       count(DISTINCT body) AS n_bodies, min(fetched_at) AS first_fetched,
+       max(fetched_at) AS last_fetched
+FROM report_files GROUP BY 1 HAVING count(DISTINCT job_id) > 1
+"""
+
+MISSING_REPORTS_SQL = """
+WITH a AS (SELECT CAST(max(fetched_at AT TIME ZONE 'UTC') AS DATE) AS as_of FROM report_files),
+     m AS (SELECT c.code, y.year, CAST(w.week AS INTEGER) AS week
+           FROM (VALUES (250), (350), (354), (370), (392), (550), (560), (1122), (1130), (1140))
+                AS c(code),
+                (VALUES (2023), (2024)) AS y(year),
+                range(1, 53) AS w(week), a
+           WHERE w.week <= CASE WHEN y.year = year(a.as_of) THEN weekofyear(a.as_of) - 1
+                                ELSE 52 END),
+     f AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS file_name FROM report_files
+           WHERE contains(path, '/'))
+SELECT CAST(code AS BIGINT) AS code, CAST(year AS INTEGER) AS year, week,
+       printf('%d_week%02d_table%02d.txt', year, week, code) AS file_name
+FROM m
+WHERE printf('%d_week%02d_table%02d.txt', year, week, code) NOT IN (SELECT file_name FROM f)
+"""

@@ -143,3 +143,96 @@ def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     preds = table(spark, tables_dir, "predictions")
     return score(preds, national_series(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, tables registered under their own names)
+# stating what the series queries return with default parameters.
+
+NATIONAL_CTE = f"WITH totals AS ({WEEKLY_TOTALS_SQL})"
+
+SERIES_KEYS_SQL = "SELECT DISTINCT Disease FROM occurrences"
+
+SERIES_END_SQL = """
+SELECT Disease, min(Date) AS first_date, max(Date) AS last_date,
+       count(DISTINCT Date) AS n_weeks
+FROM occurrences GROUP BY Disease
+"""
+
+SERIES_POSITION_SQL = NATIONAL_CTE + """
+SELECT Disease, Date, Total_Occurrences,
+       CAST(row_number() OVER (PARTITION BY Disease ORDER BY Date) - 1 AS INTEGER) AS pos
+FROM totals
+"""
+
+ORDERED_NATIONAL_SERIES_SQL = NATIONAL_CTE + """
+SELECT Disease, Date, Total_Occurrences FROM totals ORDER BY Disease, Date
+"""
+
+SELECT_SERIES_SQL = "SELECT * FROM occurrences WHERE Disease = '370'"
+
+RECENT_WINDOW_SQL = """
+SELECT * FROM occurrences WHERE Date >= CAST(DATE '2024-08-31' - INTERVAL 6 MONTH AS DATE)
+"""
+
+HOLDOUT_SPLIT_SQL = NATIONAL_CTE + """,
+cut AS (SELECT *, CAST(max(Date) OVER (PARTITION BY Disease) - INTERVAL 3 MONTH AS DATE) AS cutoff
+        FROM totals)
+SELECT Disease, Date, Total_Occurrences, cutoff,
+       CASE WHEN Date < cutoff THEN 'train' ELSE 'holdout' END AS split
+FROM cut
+"""
+
+THREE_WAY_SPLIT_SQL = NATIONAL_CTE + """
+SELECT Disease, Date, Total_Occurrences,
+       CASE WHEN Date <= DATE '2024-02-29' THEN 'train'
+            WHEN Date <= DATE '2024-07-31' THEN 'validation' ELSE 'test' END AS split
+FROM totals
+"""
+
+LAST_ROW_SPLIT_SQL = NATIONAL_CTE + """
+SELECT Disease, Date, Total_Occurrences,
+       CASE WHEN Date = max(Date) OVER (PARTITION BY Disease) THEN 'test' ELSE 'train' END AS split
+FROM totals
+"""
+
+NATIONAL_SERIES_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT Disease, Date FROM occurrences),
+     b AS (SELECT Disease, min(Date) AS lo, max(Date) AS hi FROM d GROUP BY Disease),
+     g AS (SELECT Disease, CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS Date
+           FROM b)
+SELECT g.Disease, g.Date FROM g ANTI JOIN d USING (Disease, Date)
+"""
+
+REGIONAL_SERIES_SQL = """
+WITH s AS (SELECT Disease, Region, Date,
+                  CAST(sum(Current_Week_Occurrence_Count) AS BIGINT) AS value,
+                  count(*) AS n_rows
+           FROM occurrences GROUP BY Disease, Region, Date)
+SELECT *, CAST(row_number() OVER (PARTITION BY Disease, Region ORDER BY Date) - 1 AS INTEGER) AS pos
+FROM s
+"""
+
+DASHBOARD_FEED_SQL = NATIONAL_CTE + """
+SELECT Disease, Date, CAST(Total_Occurrences AS DOUBLE) AS Incidence FROM totals
+WHERE Disease = '370'
+UNION ALL
+SELECT Disease, date AS Date, predicted_occurrence AS Incidence FROM predictions
+WHERE date > DATE '2024-11-01'
+"""
+
+PREDICTION_ACCURACY_SQL = NATIONAL_CTE + """,
+runs AS (SELECT model_id, Disease, date, inference_date, avg(predicted_occurrence) AS v
+         FROM predictions GROUP BY ALL),
+latest AS (SELECT model_id, Disease, date, arg_max(v, inference_date) AS predicted
+           FROM runs GROUP BY ALL),
+pairs AS (SELECT l.model_id, l.Disease, l.predicted, CAST(t.Total_Occurrences AS DOUBLE) AS actual
+          FROM latest l JOIN totals t ON t.Disease = l.Disease AND t.Date = l.date),
+agg AS (SELECT model_id, Disease, count(*) AS n,
+               avg((actual - predicted) ^ 2) AS mse, avg(abs(actual - predicted)) AS mae,
+               sum((actual - predicted) ^ 2) AS sse, var_pop(actual) * count(*) AS sst
+        FROM pairs GROUP BY ALL)
+SELECT model_id, Disease, n, mse, mae,
+       CASE WHEN n < 2 THEN NULL WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sse / sst END AS r2
+FROM agg
+"""
