@@ -16,7 +16,7 @@ All rows of the winning job that share a key land, equal or not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiweek.operators.plan_utils import bounded_broadcast
@@ -44,16 +44,20 @@ def insert_new(batch: DataFrame, staging: DataFrame,
     """Rows of ``batch`` to append to ``staging``.
 
     ``order_cols`` give each batch row its job's position (ascending); when
-    given, a new key is taken from the earliest job that carries it.
+    given, a new key is taken from the earliest job that carries it.  The
+    earliest position per key is a grouped minimum, combined map-side, and
+    joined back on the key; a key repeated across a large share of the batch
+    is split by adaptive execution's skew-join handling rather than landing
+    in one task.
     """
     existing = staging_keys_for(staging, batch)
     fresh = batch.join(existing, KEY, "left_anti")
     if not order_cols:
         return fresh
     order = F.struct(*[F.col(c) for c in order_cols])
-    w = Window.partitionBy(*KEY)
-    return (fresh.withColumn("_first", F.min(order).over(w))
-            .filter(order == F.col("_first")).drop("_first"))
+    tagged = fresh.withColumn("_order", order)
+    first = tagged.groupBy(*KEY).agg(F.min("_order").alias("_order"))
+    return tagged.join(first, KEY + ["_order"], "left_semi").drop("_order")
 
 
 def job_positions(rows: DataFrame, by: str = "fetched_at") -> DataFrame:

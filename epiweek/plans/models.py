@@ -20,6 +20,7 @@ from epiweek.functions.dates import hour_floor
 from epiweek.operators import forecasting as FC
 from epiweek.operators import registry as RG
 from epiweek.operators import series as S
+from epiweek.operators.plan_utils import bounded_broadcast
 from epiweek.plans.common import table, warehouse_for
 from epiweek.schemas import MODEL_STATES, ORDER_COLS
 from epiweek.sources.warehouse import Warehouse
@@ -313,7 +314,7 @@ def attach_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     complete = tuned.filter(F.greatest(*[F.col(c).isNull() for c in ORDER_COLS]) == F.lit(False))
     orders = complete.select(F.col("disease_code").alias("Disease"), *ORDER_COLS)
     totals = S.weekly_totals(table(spark, tables_dir, "occurrences"))
-    return totals.join(F.broadcast(orders), "Disease", "inner").select(
+    return totals.join(bounded_broadcast(orders), "Disease", "inner").select(
         "Disease", "Date", "Total_Occurrences", *ORDER_COLS)
 
 
