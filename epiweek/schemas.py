@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DateType,
+from pyspark.sql.types import (ArrayType, BinaryType, DateType,
                                DoubleType, IntegerType, LongType, MapType,
                                StringType, StructField, StructType,
                                TimestampType)
@@ -100,4 +100,3 @@ MODEL_STATES = _s(("model_id", StringType(), False), ("disease_code", StringType
 
 ORDER_COLS = ["p", "d", "q", "sp", "sd", "sq", "s"]
 
-__all__ = [n for n in dir() if n.isupper()] + ["BooleanType"]

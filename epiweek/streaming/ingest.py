@@ -26,7 +26,6 @@ from epiweek.operators.plan_utils import bounded_broadcast
 from epiweek.plans.common import LayeredTable
 from epiweek.plans.loads import BATCH_COLUMNS
 from epiweek.schemas import REPORT_FILES
-from epiweek.sources.warehouse import Warehouse
 
 
 def report_stream(spark: SparkSession, landing: str, source_format: str = "parquet",
@@ -81,9 +80,3 @@ def start_ingest(spark: SparkSession, landing: str, staging: LayeredTable, check
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
-
-
-def staging_for(history: DataFrame, wh: Warehouse) -> LayeredTable:
-    from epiweek.plans.loads import staging_table
-
-    return staging_table(history, wh)
