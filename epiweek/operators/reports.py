@@ -189,3 +189,40 @@ def missing_reports(manifest: DataFrame, files: DataFrame) -> DataFrame:
               .select(file_name("path").alias("file_name")).distinct())
     return manifest.join(landed, "file_name", "left_anti").select(
         "code", "year", "week", "file_name")
+
+
+def parse_with_quarantine(scanned: DataFrame) -> DataFrame:
+    """Data rows of valid files and one record per invalid file, in one pass.
+
+    Each file becomes an array of records: its kept data lines, or a single
+    quarantine record carrying the reason.  Exploding that array lets a job
+    write the batch rows and the quarantine log from one read of the
+    bodies.  Columns: file_id, job_id, path, fetched_at, reason (null for
+    data rows), line_no, Disease, Region, Current_Week_Occurrence_Count, Date.
+    """
+    c = _checked(scanned)
+    tail = F.slice("lines", FIRST_DATA_LINE + 1,
+                   F.greatest(F.size("lines") - FIRST_DATA_LINE, F.lit(0)))
+
+    def record(line, i):
+        stripped = strip(line)
+        fields = F.split(stripped, "\t", -1)
+        region = strip(F.get(fields, 0))
+        keep = ((stripped != "") & ~line.startswith("Total") & (F.size(fields) >= 2)
+                & ~region.isin(SUBTOTAL_LABELS))
+        return F.struct(keep.alias("keep"), F.lit(None).cast("string").alias("reason"),
+                        (i + FIRST_DATA_LINE).cast("int").alias("line_no"),
+                        region.alias("Region"),
+                        lenient_count(F.get(fields, 1)).alias("Current_Week_Occurrence_Count"))
+
+    rows = F.filter(F.transform(tail, record), lambda r: r["keep"])
+    flagged = F.array(F.struct(F.lit(True).alias("keep"), F.col("reason").alias("reason"),
+                               F.lit(None).cast("int").alias("line_no"),
+                               F.lit(None).cast("string").alias("Region"),
+                               F.lit(None).cast("bigint")
+                               .alias("Current_Week_Occurrence_Count")))
+    records = F.when(F.col("reason").isNull(), rows).otherwise(flagged)
+    out = c.select("file_id", "job_id", "path", "fetched_at", "Disease", "Date",
+                   F.explode(records).alias("r"))
+    return out.select("file_id", "job_id", "path", "fetched_at", "r.reason", "r.line_no",
+                      "Disease", "r.Region", "r.Current_Week_Occurrence_Count", "Date")
