@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from epiweek.functions.dates import utc_text
 from epiweek.functions.text import col_
 
-UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\\z"
 
 
 def job_run_ts(job_id: str | Column) -> Column:
     """UTC run time encoded in a job id prefix, null when not a real time."""
     prefix = F.substring(col_(job_id), 1, 15)
-    return F.when(prefix.rlike("^[0-9]{8}_[0-9]{6}$"),
+    return F.when(prefix.rlike("^[0-9]{8}_[0-9]{6}\\z"),
                   F.try_to_timestamp(F.concat(prefix, F.lit("+0000")),
                                      F.lit("yyyyMMdd_HHmmssZ")))
 

@@ -21,22 +21,26 @@ WHITESPACE = ("[\\t\\n\\u000B\\f\\r\\u001C-\\u001F \\u0085\\u00A0\\u1680"
 # then \n, \r, \v, \f, \x1c, \x1d, \x1e and \x85.
 LINE_BREAK = "\\r\\n|[\\n\\r\\u000B\\f\\u001C\\u001D\\u001E\\u0085\\u2028\\u2029]"
 
-# White space as HTML and JSON text see it: ASCII only.
-ASCII_WHITESPACE = "[ \\t\\n\\r\\f\\u000B]"
 
 
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same white space as literal characters, for btrim.
+WHITESPACE_CHARS = ("\t\n\u000b\u000c\r\u001c\u001d\u001e\u001f \u0085\u00a0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing white space, no-break space included."""
-    return F.regexp_replace(col_(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    return F.btrim(col_(c), F.lit(WHITESPACE_CHARS))
 
 
 def ascii_strip(c: str | Column) -> Column:
     """Remove leading and trailing ASCII white space only."""
-    return F.regexp_replace(col_(c), f"^{ASCII_WHITESPACE}+|{ASCII_WHITESPACE}+$", "")
+    return F.btrim(col_(c), F.lit(" \t\n\r\f\u000b"))
 
 
 def decode_latin1(body: str | Column) -> Column:
@@ -45,10 +49,12 @@ def decode_latin1(body: str | Column) -> Column:
 
 
 def split_lines(text: str | Column) -> Column:
-    """Split text into lines; a trailing break gives no extra empty line."""
-    parts = F.split(col_(text), LINE_BREAK, -1)
-    return F.when(F.element_at(parts, -1) == F.lit(""),
-                  F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    """Split text into lines; a trailing break gives no extra empty line and
+    empty text gives no lines."""
+    t = col_(text)
+    body = F.regexp_replace(t, f"(?:{LINE_BREAK})\\z", "")
+    return F.when(t == F.lit(""), F.array().cast("array<string>")).otherwise(
+        F.split(body, LINE_BREAK, -1))
 
 
 def first_match(c: str | Column, pattern: str, group: int = 1) -> Column:
@@ -68,8 +74,7 @@ def lenient_count(cell: str | Column) -> Column:
     comma-grouped numbers all become 0.
     """
     s = strip(cell)
-    digits = F.regexp_replace(s, "^\\+", "")
-    return F.coalesce(F.when(s.rlike("^[+-]?[0-9]+$"), digits.try_cast("bigint")),
+    return F.coalesce(F.when(s.rlike("^[+-]?[0-9]+\\z"), s.try_cast("bigint")),
                       F.lit(0).cast("bigint"))
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from epiweek.functions.text import first_match
 
-MODEL_PATH = "^pipeline/model_for_([0-9]+)/(.+)\\.joblib$"
-SIDECAR_PATH = "^pipeline/model_for_([0-9]+)/(.+)_metadata\\.json$"
-TUNING_PATH = "^tunning_results/([0-9]+)/([0-9]+)_params\\.json$"
-ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INT_TEXT = "^-?[0-9]+$"
+MODEL_PATH = "^pipeline/model_for_([0-9]+)/(.+)\\.joblib\\z"
+SIDECAR_PATH = "^pipeline/model_for_([0-9]+)/(.+)_metadata\\.json\\z"
+TUNING_PATH = "^tunning_results/([0-9]+)/([0-9]+)_params\\.json\\z"
+ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+INT_TEXT = "^-?[0-9]+\\z"
 
 TUNING_ORDER_KEYS = [("p", "p"), ("d", "d"), ("q", "q"), ("P", "sp"), ("D", "sd"),
                      ("Q", "sq"), ("s", "s")]

@@ -42,6 +42,22 @@ FIRST_DATA_LINE = 7
 MIN_LINES = 5
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give every core files to parse.
+
+    A landing folder of many files already reads as many partitions; a
+    few large Parquet files with one row group each read as a few
+    partitions, which would leave most cores idle while the bodies are
+    decoded and split.  In that case the rows are spread round-robin.
+    """
+    if files.isStreaming:
+        return files
+    want = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < want:
+        return files.repartition(want)
+    return files
+
+
 def scan_reports(files: DataFrame, job_id: str | None = None) -> DataFrame:
     """Report files of one job (or all) as ISO-8859-1 lines.
 
@@ -49,6 +65,7 @@ def scan_reports(files: DataFrame, job_id: str | None = None) -> DataFrame:
     """
     if job_id is not None:
         files = files.filter(F.col("job_id") == F.lit(job_id))
+    files = spread_files(files)
     return files.select("file_id", "job_id", "path",
                         split_lines(decode_latin1("body")).alias("lines"),
                         "fetched_at")
@@ -80,6 +97,35 @@ def checked_reports(scanned: DataFrame) -> DataFrame:
     return _checked(scanned)
 
 
+def _line_records(keep_subtotals: bool) -> Column:
+    """Candidate data lines of a file as an array of structs (line_no,
+    region, cell, n_fields, count), built with array functions so each
+    file's lines are processed where the file is, in one projection."""
+    tail = F.slice("lines", FIRST_DATA_LINE + 1,
+                   F.greatest(F.size("lines") - FIRST_DATA_LINE, F.lit(0)))
+
+    def record(line, i):
+        stripped = strip(line)
+        fields = F.split(stripped, "\t", -1)
+        region = strip(F.get(fields, 0))
+        keep = (stripped != "") & ~line.startswith("Total") & (F.size(fields) >= 2)
+        if not keep_subtotals:
+            keep = keep & ~region.isin(SUBTOTAL_LABELS)
+        return F.struct(keep.alias("keep"), F.lit(None).cast("string").alias("reason"),
+                        (i + FIRST_DATA_LINE).cast("int").alias("line_no"),
+                        region.alias("Region"), F.get(fields, 1).alias("cell"),
+                        F.size(fields).alias("n_fields"))
+
+    return F.filter(F.transform(tail, record), lambda r: r["keep"])
+
+
+def _valid_lines(scanned: DataFrame, keep_subtotals: bool) -> DataFrame:
+    c = _checked(scanned)
+    records = F.when(F.col("reason").isNull(), _line_records(keep_subtotals))
+    return c.select("file_id", "job_id", "Disease", "Date", "fetched_at",
+                    F.explode(records).alias("r"))
+
+
 def report_rows(scanned: DataFrame) -> DataFrame:
     """Candidate data lines of valid files, before subtotal removal.
 
@@ -87,21 +133,9 @@ def report_rows(scanned: DataFrame) -> DataFrame:
     with 'Total' before stripping, or has under two tab fields once stripped.
     Columns: file_id, job_id, Disease, Date, line_no, region, cell, n_fields.
     """
-    valid = _checked(scanned).filter(F.col("reason").isNull())
-    tail = F.slice("lines", FIRST_DATA_LINE + 1,
-                   F.greatest(F.size("lines") - FIRST_DATA_LINE, F.lit(0)))
-    lines = valid.select("file_id", "job_id", "Disease", "Date", "fetched_at",
-                         F.posexplode(tail).alias("pos", "line"))
-    stripped = strip("line")
-    fields = F.split(stripped, "\t", -1)
-    return (lines
-            .filter((stripped != "") & ~F.col("line").startswith("Total")
-                    & (F.size(fields) >= 2))
-            .select("file_id", "job_id", "Disease", "Date", "fetched_at",
-                    (F.col("pos") + FIRST_DATA_LINE).cast("int").alias("line_no"),
-                    strip(F.get(fields, 0)).alias("region"),
-                    F.get(fields, 1).alias("cell"),
-                    F.size(fields).alias("n_fields")))
+    return _valid_lines(scanned, True).select(
+        "file_id", "job_id", "Disease", "Date", "fetched_at", "r.line_no",
+        F.col("r.Region").alias("region"), "r.cell", "r.n_fields")
 
 
 def parse_reports(scanned: DataFrame) -> DataFrame:
@@ -111,12 +145,9 @@ def parse_reports(scanned: DataFrame) -> DataFrame:
     Current_Week_Occurrence_Count, Date.  A bad file yields no rows and
     never fails the run.
     """
-    rows = report_rows(scanned)
-    return (rows.filter(~F.col("region").isin(SUBTOTAL_LABELS))
-            .select("file_id", "job_id", "fetched_at", "line_no", "Disease",
-                    F.col("region").alias("Region"),
-                    lenient_count("cell").alias("Current_Week_Occurrence_Count"),
-                    "Date"))
+    return _valid_lines(scanned, False).select(
+        "file_id", "job_id", "fetched_at", "r.line_no", "Disease", "r.Region",
+        lenient_count(F.col("r.cell")).alias("Current_Week_Occurrence_Count"), "Date")
 
 
 def report_disease_names(scanned: DataFrame) -> DataFrame:
@@ -201,28 +232,15 @@ def parse_with_quarantine(scanned: DataFrame) -> DataFrame:
     data rows), line_no, Disease, Region, Current_Week_Occurrence_Count, Date.
     """
     c = _checked(scanned)
-    tail = F.slice("lines", FIRST_DATA_LINE + 1,
-                   F.greatest(F.size("lines") - FIRST_DATA_LINE, F.lit(0)))
-
-    def record(line, i):
-        stripped = strip(line)
-        fields = F.split(stripped, "\t", -1)
-        region = strip(F.get(fields, 0))
-        keep = ((stripped != "") & ~line.startswith("Total") & (F.size(fields) >= 2)
-                & ~region.isin(SUBTOTAL_LABELS))
-        return F.struct(keep.alias("keep"), F.lit(None).cast("string").alias("reason"),
-                        (i + FIRST_DATA_LINE).cast("int").alias("line_no"),
-                        region.alias("Region"),
-                        lenient_count(F.get(fields, 1)).alias("Current_Week_Occurrence_Count"))
-
-    rows = F.filter(F.transform(tail, record), lambda r: r["keep"])
     flagged = F.array(F.struct(F.lit(True).alias("keep"), F.col("reason").alias("reason"),
                                F.lit(None).cast("int").alias("line_no"),
                                F.lit(None).cast("string").alias("Region"),
-                               F.lit(None).cast("bigint")
-                               .alias("Current_Week_Occurrence_Count")))
-    records = F.when(F.col("reason").isNull(), rows).otherwise(flagged)
+                               F.lit(None).cast("string").alias("cell"),
+                               F.lit(None).cast("int").alias("n_fields")))
+    records = F.when(F.col("reason").isNull(), _line_records(False)).otherwise(flagged)
     out = c.select("file_id", "job_id", "path", "fetched_at", "Disease", "Date",
                    F.explode(records).alias("r"))
     return out.select("file_id", "job_id", "path", "fetched_at", "r.reason", "r.line_no",
-                      "Disease", "r.Region", "r.Current_Week_Occurrence_Count", "Date")
+                      "Disease", "r.Region",
+                      F.when(F.col("r.reason").isNull(), lenient_count(F.col("r.cell")))
+                      .alias("Current_Week_Occurrence_Count"), "Date")
