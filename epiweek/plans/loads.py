@@ -145,7 +145,7 @@ def ignored_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                table(spark, tables_dir, "occurrences"))
 
 
-# Reference SQL (DuckDB dialect) for the loads and history checks.
+# Expected-result SQL (DuckDB dialect) for the loads and history checks.
 
 STAGING_DUPLICATE_KEYS_SQL = """
 SELECT Disease, Region, Date, count(*) AS n_rows,

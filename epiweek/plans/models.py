@@ -468,7 +468,7 @@ def weekly_train_predict(spark: SparkSession, tables_dir: str,
     return predict_latest(spark, tables_dir, run_ts, token, anchor, 8, warehouse)
 
 
-# Reference SQL (DuckDB dialect) for the registry queries.
+# Expected-result SQL (DuckDB dialect) for the registry queries.
 
 ARTIFACT_KEYS_SQL = r"""
 SELECT path,

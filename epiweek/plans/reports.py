@@ -99,7 +99,7 @@ def job_run_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("model_id"))
 
 
-# Reference SQL (DuckDB dialect) for the report-file audits.
+# Expected-result SQL (DuckDB dialect) for the report-file audits.
 
 JOB_RUN_IDS_SQL = """
 WITH j AS (SELECT DISTINCT job_id FROM report_files),

@@ -145,7 +145,7 @@ def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score(preds, national_series(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect, tables registered under their own names)
+# Expected-result SQL (DuckDB dialect, tables registered under their own names)
 # stating what the series queries return with default parameters.
 
 NATIONAL_CTE = f"WITH totals AS ({WEEKLY_TOTALS_SQL})"
