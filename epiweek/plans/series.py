@@ -236,3 +236,5 @@ SELECT model_id, Disease, n, mse, mae,
             ELSE 1 - sse / sst END AS r2
 FROM agg
 """
+
+EXPORT_NATIONAL_SERIES_SQL = WEEKLY_TOTALS_SQL

@@ -52,3 +52,21 @@ def answer_question_sql(spark: SparkSession, tables_dir: str, reply_id: int | No
         except Exception:
             continue
     raise ValueError("no stored reply holds SQL that runs over the enriched view")
+
+
+# Expected-result SQL (DuckDB dialect) for the reply cleanup.
+EXTRACT_SQL_SQL = r"""
+WITH s AS (SELECT reply_id, regexp_replace(reply, '^\s+|\s+$', '', 'g') AS r FROM model_replies),
+     f AS (SELECT reply_id,
+                  CASE WHEN starts_with(r, '```json')
+                       THEN regexp_replace(replace(replace(r, '```json', ''), '```', ''),
+                                           '^\s+|\s+$', '', 'g')
+                       ELSE r END AS r
+           FROM s),
+     c AS (SELECT reply_id, replace(replace(r, '\', ''), chr(10), '') AS r FROM f)
+SELECT reply_id,
+       CASE WHEN json_valid(r) AND json_type(r) = 'OBJECT' AND json_type(r, '$.SQL') = 'VARCHAR'
+                 AND length(json_extract_string(r, '$.SQL')) > 0
+            THEN json_extract_string(r, '$.SQL') END AS sql
+FROM c
+"""

@@ -17,6 +17,10 @@ def _norm(v):
         return round(v, 6)
     if hasattr(v, "item"):
         return _norm(v.item())
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
