@@ -508,3 +508,33 @@ FROM s
 WHERE regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
   AND try_strptime(t, '%Y-%m-%d') IS NOT NULL
 """
+
+_ORDER_KEYS = [("p", "p"), ("d", "d"), ("q", "q"), ("P", "sp"), ("D", "sd"), ("Q", "sq"),
+               ("s", "s")]
+
+READ_TUNING_RESULTS_SQL = f"""
+WITH k AS ({ARTIFACT_KEYS_SQL}),
+     t AS (SELECT k.disease_code, a.body FROM k JOIN artifacts a USING (path)
+           WHERE k.kind = 'tuning' AND json_valid(a.body) AND json_type(a.body) = 'OBJECT')
+SELECT disease_code, json_extract_string(body, '$.model_id') AS model_id,
+       TRY_CAST(json_extract_string(body, '$.created_at') AS TIMESTAMP) AS created_at,
+       """ + ",\n       ".join(
+    f"CASE WHEN regexp_full_match(json_extract_string(body, '$.best_params.{key}'), '-?[0-9]+') "
+    f"THEN TRY_CAST(json_extract_string(body, '$.best_params.{key}') AS INTEGER) END AS {col}"
+    for key, col in _ORDER_KEYS) + """,
+       """ + ",\n       ".join(
+    f"CASE WHEN json_type(body, '$.{key}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+    f"THEN CAST(json_extract(body, '$.{key}') AS DOUBLE) END AS {col}"
+    for key, col in [("MSE", "mse"), ("MAE", "mae"), ("R_squared", "r_squared")]) + """
+FROM t
+"""
+
+ATTACH_PARAMS_SQL = f"""
+WITH r AS ({READ_TUNING_RESULTS_SQL}),
+     t AS (SELECT Disease, Date, CAST(sum(Current_Week_Occurrence_Count) AS BIGINT) AS Total_Occurrences
+           FROM occurrences GROUP BY ALL)
+SELECT t.Disease, t.Date, t.Total_Occurrences, r.p, r.d, r.q, r.sp, r.sd, r.sq, r.s
+FROM t JOIN r ON t.Disease = r.disease_code
+WHERE r.p IS NOT NULL AND r.d IS NOT NULL AND r.q IS NOT NULL AND r.sp IS NOT NULL
+  AND r.sd IS NOT NULL AND r.sq IS NOT NULL AND r.s IS NOT NULL
+"""

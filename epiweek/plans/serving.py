@@ -70,3 +70,19 @@ SELECT reply_id,
             THEN json_extract_string(r, '$.SQL') END AS sql
 FROM c
 """
+
+SQL_PREVIEW_SQL = DEFAULT_PREVIEW + " LIMIT 5"
+
+# Column types as Spark names them, from DuckDB's catalog of the same tables.
+CATALOG_COLUMNS_SQL = """
+SELECT table_name, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+                      WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                      WHEN 'TIMESTAMP' THEN 'timestamp' WHEN 'BLOB' THEN 'binary'
+                      WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('occurrences', 'occurrence_batches', 'report_files', 'report_pages',
+                     'state_codes', 'census_responses', 'disease_dic', 'symptom_docs',
+                     'model_runs', 'predictions', 'artifacts', 'model_replies')
+"""
