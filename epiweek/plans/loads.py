@@ -60,20 +60,18 @@ def load_batches(batches: DataFrame, positions: DataFrame, staging: LayeredTable
 def ingest_reports(files: DataFrame, staging: LayeredTable, wh: Warehouse) -> DataFrame:
     """Weekly ingest of landed report files into the staging history.
 
-    One read of the report bodies writes ``parsed`` (partitioned by job_id):
-    each job's data rows plus one record per invalid file.  From it come the
-    quarantine log (``quarantine``), each job's Parquet batch (``batches``,
-    partitioned by job_id), the raw table of the last job and the staging
-    appends of rows with unseen keys.
+    One read of the report bodies writes ``batches``, partitioned by job_id:
+    each job's parsed data rows, plus one record per invalid file carrying
+    its reason (``reason`` is null on data rows).  From it come the
+    quarantine log (``quarantine``), the raw table of the last job and the
+    staging appends of rows with unseen keys.
     """
     parsed = R.parse_with_quarantine(R.scan_reports(files))
-    wh.overwrite(parsed, "parsed", partition_by=["job_id"])
-    stored = wh.read("parsed")
+    wh.overwrite(parsed, "batches", partition_by=["job_id"])
+    stored = wh.read("batches")
     wh.overwrite(stored.filter(F.col("reason").isNotNull())
                  .select("file_id", "job_id", "path", "reason", "fetched_at"), "quarantine")
-    wh.overwrite(stored.filter(F.col("reason").isNull()).select(*BATCH_COLUMNS, "job_id"),
-                 "batches", partition_by=["job_id"])
-    batches = wh.read("batches")
+    batches = stored.filter(F.col("reason").isNull()).select(*BATCH_COLUMNS, "job_id")
     positions = (files.groupBy("job_id").agg(F.min("fetched_at").alias("job_started"))
                  .join(batches.select("job_id").distinct(), "job_id", "left_semi"))
     return load_batches(batches, bounded_broadcast(positions), staging, wh)
