@@ -138,11 +138,19 @@ def dashboard_feed(spark: SparkSession, tables_dir: str, code: str = "370",
 
 
 def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored forecasts scored against the weekly totals that arrived later."""
+    """Stored forecasts scored against the weekly totals that arrived later.
+
+    Only the weeks that carry forecasts are totalled: the history is first
+    semi-joined to the predicted (Disease, date) pairs.
+    """
     from epiweek.operators.metrics import prediction_accuracy as score
+    from epiweek.operators.plan_utils import bounded_broadcast
 
     preds = table(spark, tables_dir, "predictions")
-    return score(preds, national_series(spark, tables_dir))
+    weeks = preds.select("Disease", F.col("date").alias("Date")).distinct()
+    history = table(spark, tables_dir, "occurrences").join(
+        bounded_broadcast(weeks), ["Disease", "Date"], "left_semi")
+    return score(preds, S.weekly_totals(history))
 
 
 # Expected-result SQL (DuckDB dialect, tables registered under their own names)
