@@ -53,3 +53,20 @@ def test_stream_restart_replay_and_late_file(spark, tmp_path):
     # restarting with nothing new adds nothing
     start_ingest(spark, f"{landing}/*/*.parquet", staging, checkpoint).awaitTermination()
     assert staging.appended().count() == 11
+
+
+def test_replayed_micro_batch_replaces_its_rows(spark, tmp_path):
+    from epiweek.streaming.ingest import load_micro_batch
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    staging = staging_table(spark.createDataFrame([], OCCURRENCES), wh)
+    files = spark.createDataFrame(
+        [(1, "j1", "j1/2024_week01_table370.txt", body(GOOD), dt.datetime(2024, 1, 8))],
+        REPORT_FILES)
+    load_micro_batch(files, 7, staging)
+    once = sorted(tuple(r) for r in staging.appended().collect())
+    load_micro_batch(files, 7, staging)
+    assert sorted(tuple(r) for r in staging.appended().collect()) == once
+    assert len(once) == 6
+    load_micro_batch(files, 8, staging)
+    assert staging.appended().count() == 6
