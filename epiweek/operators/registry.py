@@ -86,13 +86,14 @@ def read_tuning_results(keys: DataFrame, artifacts: DataFrame) -> DataFrame:
 def tuning_documents(winners: DataFrame, run_ts, token: str) -> DataFrame:
     """One JSON-ready document per code from the winning orders."""
     from epiweek.functions import ids
+    from epiweek.functions.dates import utc_text
 
     best = F.create_map(*[x for k, c in TUNING_ORDER_KEYS for x in (F.lit(k), F.col(c))])
     return winners.select(
         F.col("Disease").alias("disease_code"),
         ids.tuning_id(F.col("Disease"), F.lit(run_ts).cast("timestamp"), F.lit(token))
         .alias("model_id"),
-        F.date_format(F.lit(run_ts).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        utc_text(F.lit(run_ts).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .alias("created_at"),
         best.alias("best_params"),
         F.col("mse").alias("MSE"), F.col("mae").alias("MAE"), F.col("r2").alias("R_squared"))
