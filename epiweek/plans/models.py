@@ -112,8 +112,9 @@ def tune_sarima_grid(spark: SparkSession, tables_dir: str, grid: str = "producti
     best = tune(labelled, NATIONAL, grid_for(spark, grid), wh, "tuning_scores",
                 constrained=False, train_labels=["train"], test_labels=["holdout"])
     docs = RG.tuning_documents(best.filter(F.col("status") == "ok"), run_ts, token)
-    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("disease_code").json(wh.path("tunning_results")))
+    (docs.withColumn("code", F.col("disease_code"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("code").json(wh.path("tunning_results")))
     return best.select(*NATIONAL, "cand_idx", *ORDER_COLS, "mse", "mae", "r2", "status")
 
 
