@@ -83,6 +83,20 @@ def read_tuning_results(keys: DataFrame, artifacts: DataFrame) -> DataFrame:
         F.col("_t.R_squared").alias("r_squared"))
 
 
+def read_tuning_folder(spark, folder: str) -> DataFrame:
+    """Typed rows of tuning documents written by the tuning job (JSON lines
+    under ``folder``), in the shape of ``read_tuning_results``."""
+    from epiweek.schemas import TUNING_DOC
+
+    docs = spark.read.schema(TUNING_DOC).json(folder)
+    bp = F.col("best_params")
+    return docs.select(
+        "disease_code", "model_id", F.try_to_timestamp(F.col("created_at")).alias("created_at"),
+        *[bp[k].alias(c) for k, c in TUNING_ORDER_KEYS],
+        F.col("MSE").alias("mse"), F.col("MAE").alias("mae"),
+        F.col("R_squared").alias("r_squared"))
+
+
 def tuning_documents(winners: DataFrame, run_ts, token: str) -> DataFrame:
     """One JSON-ready document per code from the winning orders."""
     from epiweek.functions import ids

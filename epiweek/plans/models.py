@@ -309,9 +309,15 @@ def read_tuning_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RG.read_tuning_results(RG.artifact_keys(arts), arts)
 
 
-def attach_params(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """National series rows of diseases with a complete tuning result."""
-    tuned = read_tuning_results(spark, tables_dir)
+def attach_params(spark: SparkSession, tables_dir: str,
+                  tuning_dir: str | None = None) -> DataFrame:
+    """National series rows of diseases with a complete tuning result.
+
+    Tuning results come from the stored artifacts, or from the documents a
+    tuning run wrote under ``tuning_dir``.
+    """
+    tuned = (RG.read_tuning_folder(spark, tuning_dir) if tuning_dir
+             else read_tuning_results(spark, tables_dir))
     complete = tuned.filter(F.greatest(*[F.col(c).isNull() for c in ORDER_COLS]) == F.lit(False))
     orders = complete.select(F.col("disease_code").alias("Disease"), *ORDER_COLS)
     totals = S.weekly_totals(table(spark, tables_dir, "occurrences"))
@@ -320,7 +326,7 @@ def attach_params(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_models(spark: SparkSession, tables_dir: str, run_ts: dt.datetime, token: str,
-                 wh: Warehouse, months: int = 3) -> DataFrame:
+                 wh: Warehouse, months: int = 3, tuning_dir: str | None = None) -> DataFrame:
     """Fit each tuned national series on all but its last ``months`` months,
     score the holdout and register the model.
 
@@ -329,7 +335,8 @@ def train_models(spark: SparkSession, tables_dir: str, run_ts: dt.datetime, toke
     ``model_runs`` rows, so a reader of the registry never sees a model
     whose state is missing.
     """
-    series = attach_params(spark, tables_dir).withColumnRenamed("Total_Occurrences", "value")
+    series = attach_params(spark, tables_dir, tuning_dir).withColumnRenamed(
+        "Total_Occurrences", "value")
     labelled = S.holdout_split(series, months, "train")
     packed = pack_parts(labelled, NATIONAL, {"train": ["train"], "actual": ["holdout"],
                                              "all": ["train", "holdout"]})
@@ -381,10 +388,12 @@ def train_models(spark: SparkSession, tables_dir: str, run_ts: dt.datetime, toke
 
 def train_and_register(spark: SparkSession, tables_dir: str,
                        run_ts: dt.datetime = DEFAULT_RUN_TS, token: str = DEFAULT_TOKEN,
+                       tuning_dir: str | None = None,
                        warehouse: str | None = None) -> DataFrame:
-    """Weekly training job over the tuned national series."""
+    """Weekly training job over the tuned national series (tuning results
+    from the stored artifacts, or from a tuning run's ``tuning_dir``)."""
     wh = warehouse_for(spark, "train_and_register", warehouse)
-    done = train_models(spark, tables_dir, run_ts, token, wh)
+    done = train_models(spark, tables_dir, run_ts, token, wh, tuning_dir=tuning_dir)
     return done.select("Disease", "model_id", "train_end", "last_training_date", "n_train",
                        "n_holdout", "order", "seasonal_order", "mse", "mae", "r2", "status")
 

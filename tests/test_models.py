@@ -104,3 +104,17 @@ def test_training_registers_in_order(spark, small_warehouse, tmp_path):
     assert sidecar.last_training_date == "2024-12-28"
     runs = spark.read.parquet(f"{wh}/model_runs").first()
     assert runs.name == "SARIMA Model" and runs.model_id.startswith("202501052300-")
+
+
+def test_tune_then_train_from_written_documents(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    wh = str(tmp_path / "tune")
+    best = {r.Disease: r for r in models.tune_sarima_grid(
+        spark, folder, grid="closed_form", warehouse=wh).collect() if r.status == "ok"}
+    trained = models.train_and_register(spark, folder, tuning_dir=f"{wh}/tunning_results",
+                                        warehouse=str(tmp_path / "train")).collect()
+    assert {r.Disease for r in trained} == set(best)
+    for r in trained:
+        b = best[r.Disease]
+        assert r.order == f"({b.p}, {b.d}, {b.q})"
+        assert r.seasonal_order == f"({b.sp}, {b.sd}, {b.sq}, {b.s})"
