@@ -205,7 +205,7 @@ def report_manifest(spark, codes: list[int] | None = None,
     elif not isinstance(as_of, Column):
         as_of = F.to_date(F.lit(str(as_of)))
     grid = (spark.createDataFrame([(int(c),) for c in codes], "code bigint")
-            .crossJoin(spark.createDataFrame([(int(y),) for y in years], "year int"))
+            .select("code", F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year"))
             .select("code", "year", F.explode(F.sequence(F.lit(1), F.lit(52))).alias("week")))
     last_week = F.when(F.col("year") == F.year(as_of), F.weekofyear(as_of) - 1).otherwise(52)
     return (grid.filter(F.col("week") <= last_week)

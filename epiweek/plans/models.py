@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,16 +79,16 @@ def with_orders(df: DataFrame, orders: tuple[int, ...], cand_idx: int = 0) -> Da
                      *[F.lit(int(v)).alias(c) for c, v in zip(ORDER_COLS, orders)])
 
 
-def grid_for(spark: SparkSession, grid: str | list[tuple[int, ...]]) -> DataFrame:
+def grid_for(grid: str | list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Candidate orders by grid name, or as given."""
     if isinstance(grid, str):
-        return FC.sarima_grid(spark, grid)
-    rows = [(i, *map(int, o)) for i, o in enumerate(grid)]
-    return spark.createDataFrame(rows, "cand_idx int, " + ", ".join(f"{c} int" for c in ORDER_COLS))
+        return FC.grid_rows(grid)
+    return [tuple(int(v) for v in o) for o in grid]
 
 
 # ---------------------------------------------------------------- tuning
 
-def tune(labelled: DataFrame, keys: list[str], grid: DataFrame, wh: Warehouse, name: str,
+def tune(labelled: DataFrame, keys: list[str], grid: list[tuple[int, ...]], wh: Warehouse, name: str,
          constrained: bool, train_labels: list[str], test_labels: list[str]) -> DataFrame:
     """Score every grid candidate per series, write the scores, return winners."""
     packed = pack_parts(labelled, keys, {"train": train_labels, "actual": test_labels})
@@ -109,7 +109,7 @@ def tune_sarima_grid(spark: SparkSession, tables_dir: str, grid: str = "producti
     """
     wh = warehouse_for(spark, "tune_sarima_grid", warehouse)
     labelled = S.holdout_split(national(spark, tables_dir), months, "tune")
-    best = tune(labelled, NATIONAL, grid_for(spark, grid), wh, "tuning_scores",
+    best = tune(labelled, NATIONAL, grid_for(grid), wh, "tuning_scores",
                 constrained=False, train_labels=["train"], test_labels=["holdout"])
     docs = RG.tuning_documents(best.filter(F.col("status") == "ok"), run_ts, token)
     (docs.withColumn("code", F.col("disease_code"))
@@ -130,14 +130,16 @@ def budgeted_search(spark: SparkSession, tables_dir: str, grid: str = "productio
     wh = warehouse_for(spark, "budgeted_search", warehouse)
     labelled = S.holdout_split(national(spark, tables_dir), months, "tune")
     packed = pack_parts(labelled, NATIONAL, {"train": ["train"], "actual": ["holdout"]})
-    g = grid_for(spark, grid)
-    size = g.count()
-    rank = F.row_number().over(Window.partitionBy("Disease").orderBy(
-        F.xxhash64(F.lit(seed), F.col("Disease"), F.col("cand_idx")), "cand_idx"))
-    rows = (packed.select("Disease", "train", "actual").crossJoin(F.broadcast(g))
-            .withColumn("_r", rank).filter(F.col("_r") <= trials).drop("_r")
+    g = grid_for(grid)
+    size = len(g)
+    ranked = F.array_sort(F.transform(
+        F.array(*[F.lit(i) for i in range(size)]),
+        lambda c: F.struct(F.xxhash64(F.lit(seed), F.col("Disease"), c).alias("h"),
+                           c.alias("c"))))
+    chosen = F.transform(F.slice(ranked, 1, trials), lambda x: x["c"])
+    rows = (packed.select("Disease", "train", "actual", chosen.alias("cands"))
             .withColumn("h", F.size("actual")))
-    scored = FC.fit_candidates(rows, NATIONAL, constrained=False, score=True)
+    scored = FC.fit_candidates(rows, NATIONAL, constrained=False, score=True, grid=g)
     wh.overwrite(scored.drop("coefficients", "forecast"), "budget_scores")
     best = FC.pick_best(wh.read("budget_scores"), NATIONAL)
     return best.select(*NATIONAL, "cand_idx", *ORDER_COLS, "mse", "mae", "r2", "status",
@@ -149,7 +151,7 @@ def regional_grid_search(spark: SparkSession, tables_dir: str, grid: str = "prod
     """Grid search per (Disease, Region) series on a 3-month holdout."""
     wh = warehouse_for(spark, "regional_grid_search", warehouse)
     labelled = S.holdout_split(regional(spark, tables_dir), months, "tune", keys=REGIONAL)
-    best = tune(labelled, REGIONAL, grid_for(spark, grid), wh, "regional_scores",
+    best = tune(labelled, REGIONAL, grid_for(grid), wh, "regional_scores",
                 constrained=False, train_labels=["train"], test_labels=["holdout"])
     return best.select(*REGIONAL, "cand_idx", *ORDER_COLS, "mse", "mae", "r2", "status")
 
@@ -199,9 +201,10 @@ def fit_sarima_series(spark: SparkSession, tables_dir: str, grid: str = "sandbox
     wh = warehouse_for(spark, "fit_sarima_series", warehouse)
     packed = pack_parts(national(spark, tables_dir).withColumn("split", F.lit("all")),
                         NATIONAL, {"train": ["all"]})
-    rows = (packed.select("Disease", "train", "train_last").crossJoin(F.broadcast(grid_for(spark, grid)))
+    g = grid_for(grid)
+    rows = (packed.select("Disease", "train", FC.candidate_blocks(g).alias("cands"))
             .withColumn("h", F.lit(0)))
-    fitted = FC.fit_candidates(rows.drop("train_last"), NATIONAL, constrained=constrained)
+    fitted = FC.fit_candidates(rows, NATIONAL, constrained=constrained, grid=g)
     n_obs = packed.select("Disease", F.size("train").alias("n_obs"),
                           F.col("train_last").alias("last_date"))
     wh.overwrite(fitted.drop("forecast").join(n_obs, "Disease"), "sarima_fits")
@@ -231,7 +234,7 @@ def recent_forecast(spark: SparkSession, tables_dir: str, as_of: str | dt.date |
 
 # ---------------------------------------------------------------- backtests
 
-def backtest(labelled: DataFrame, keys: list[str], grid: DataFrame, wh: Warehouse,
+def backtest(labelled: DataFrame, keys: list[str], grid: list[tuple[int, ...]], wh: Warehouse,
              prefix: str) -> DataFrame:
     """Tune on validation, refit on train + validation, forecast the test span.
 
@@ -271,7 +274,7 @@ def backtest_sarima(spark: SparkSession, tables_dir: str, train_end: str = "2024
     """Train / validation / test backtest per national series."""
     wh = warehouse_for(spark, "backtest_sarima", warehouse)
     labelled = S.three_way_split(national(spark, tables_dir), train_end, val_end)
-    res = backtest(labelled, NATIONAL, grid_for(spark, grid), wh, "backtest")
+    res = backtest(labelled, NATIONAL, grid_for(grid), wh, "backtest")
     return res.select("Date", "Disease", "Original_incidence", "Predicted_incidence")
 
 
@@ -281,7 +284,7 @@ def regional_backtest(spark: SparkSession, tables_dir: str, train_end: str = "20
     """The same backtest for every (Disease, Region) series."""
     wh = warehouse_for(spark, "regional_backtest", warehouse)
     labelled = S.three_way_split(regional(spark, tables_dir), train_end, val_end)
-    res = backtest(labelled, REGIONAL, grid_for(spark, grid), wh, "regional_backtest")
+    res = backtest(labelled, REGIONAL, grid_for(grid), wh, "regional_backtest")
     return res.select("Date", "Disease", "Region", "Original_incidence", "Predicted_incidence")
 
 
