@@ -58,6 +58,18 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files
 
 
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, evaluated where the rows are.
+
+    A plain filter on columns derived from the report bodies may be pushed
+    by the optimizer below the spread of the files, back onto the few scan
+    tasks; expressing it as the explode of a one-element array keeps the
+    work on every core.
+    """
+    flag = F.explode(F.when(condition, F.array(F.lit(True))))
+    return df.select("*", flag.alias("_keep")).drop("_keep")
+
+
 def scan_reports(files: DataFrame, job_id: str | None = None) -> DataFrame:
     """Report files of one job (or all) as ISO-8859-1 lines.
 
@@ -153,7 +165,7 @@ def parse_reports(scanned: DataFrame) -> DataFrame:
 def report_disease_names(scanned: DataFrame) -> DataFrame:
     """Disease name printed on line 4 (text before ';', stripped) per file
     with at least 5 lines, beside the code from the file name."""
-    return (scanned.filter(F.size("lines") >= MIN_LINES)
+    return (keep_where(scanned, F.size("lines") >= MIN_LINES)
             .select("file_id", code_from_path("path").alias("Disease"),
                     strip(F.substring_index(F.get(F.col("lines"), 4), ";", 1))
                     .alias("disease_name")))
@@ -161,11 +173,11 @@ def report_disease_names(scanned: DataFrame) -> DataFrame:
 
 def late_reports(scanned: DataFrame, max_days: int = 14) -> DataFrame:
     """Valid files fetched more than ``max_days`` after their week ended."""
-    valid = _checked(scanned).filter(F.col("reason").isNull())
-    days = F.datediff(utc_date("fetched_at"), F.col("Date"))
-    return (valid.select("file_id", "job_id", "Disease", "Date", "fetched_at",
-                         days.cast("int").alias("days_late"))
-            .filter(F.col("days_late") > max_days))
+    c = _checked(scanned)
+    days = F.datediff(utc_date("fetched_at"), F.col("Date")).cast("int")
+    late = keep_where(c, F.col("reason").isNull() & (days > max_days))
+    return late.select("file_id", "job_id", "Disease", "Date", "fetched_at",
+                       days.alias("days_late"))
 
 
 def file_name(path: str | Column) -> Column:

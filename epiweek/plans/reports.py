@@ -37,7 +37,7 @@ def valid_reports(spark: SparkSession, tables_dir: str, warehouse: str | None =
     """
     wh = warehouse_for(spark, "valid_reports", warehouse)
     checked = R.checked_reports(R.scan_reports(_files(spark, tables_dir)))
-    quarantined = checked.filter(F.col("reason").isNotNull()).select(
+    quarantined = R.keep_where(checked, F.col("reason").isNotNull()).select(
         "file_id", "job_id", "path", "reason", "fetched_at")
     wh.overwrite(quarantined, "quarantine")
     return checked.select("file_id", F.col("reason").isNull().alias("valid"), "reason",
