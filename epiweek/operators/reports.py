@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiweek.functions.dates import utc_date
+from epiweek.operators.plan_utils import keep_where, spread_rows
 from epiweek.functions.text import (code_from_path, decode_latin1, lenient_count,
                                     split_lines, strip, week_ending_date)
 
@@ -42,34 +43,6 @@ FIRST_DATA_LINE = 7
 MIN_LINES = 5
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Give every core files to parse.
-
-    A landing folder of many files already reads as many partitions; a
-    few large Parquet files with one row group each read as a few
-    partitions, which would leave most cores idle while the bodies are
-    decoded and split.  In that case the rows are spread round-robin.
-    """
-    if files.isStreaming:
-        return files
-    want = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < want:
-        return files.repartition(want)
-    return files
-
-
-def keep_where(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows of ``df`` where ``condition`` holds, evaluated where the rows are.
-
-    A plain filter on columns derived from the report bodies may be pushed
-    by the optimizer below the spread of the files, back onto the few scan
-    tasks; expressing it as the explode of a one-element array keeps the
-    work on every core.
-    """
-    flag = F.explode(F.when(condition, F.array(F.lit(True))))
-    return df.select("*", flag.alias("_keep")).drop("_keep")
-
-
 def scan_reports(files: DataFrame, job_id: str | None = None) -> DataFrame:
     """Report files of one job (or all) as ISO-8859-1 lines.
 
@@ -77,7 +50,7 @@ def scan_reports(files: DataFrame, job_id: str | None = None) -> DataFrame:
     """
     if job_id is not None:
         files = files.filter(F.col("job_id") == F.lit(job_id))
-    files = spread_files(files)
+    files = spread_rows(files)
     return files.select("file_id", "job_id", "path",
                         split_lines(decode_latin1("body")).alias("lines"),
                         "fetched_at")
