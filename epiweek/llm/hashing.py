@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import numpy as np
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 _IS_SPACE = np.array([chr(b) in " \t\n\r\x0b\x0c" for b in range(256)])
 _POWERS: dict[int, np.ndarray] = {}
 
@@ -35,8 +35,8 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     space = _IS_SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    sums = np.cumsum((data + np.uint64(1)) * powers(_BASE, len(data)))
-    hashes = mix((sums[ends - 1] - sums[starts - 1]) * powers(_INVERSE, len(data))[starts])
+    sums = np.cumsum((data + np.uint64(1)) * powers(BASE, len(data)))
+    hashes = mix((sums[ends - 1] - sums[starts - 1]) * powers(INVERSE, len(data))[starts])
     limits = np.cumsum([1 + len(t) for t in texts])
     return hashes, np.diff(np.searchsorted(starts, limits), prepend=0)
 
@@ -56,6 +56,6 @@ def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
             out.append(np.unique(runs[start:start + count - size + 1]))
         else:
             own = hashes[start:start + count]
-            out.append(mix(np.array([int((own * powers(_BASE, 8)[1:1 + count]).sum()) + count], np.uint64))[:count])
+            out.append(mix(np.array([int((own * powers(BASE, 8)[1:1 + count]).sum()) + count], np.uint64))[:count])
         start += count
     return out
