@@ -30,7 +30,7 @@ def job_run_ts(job_id: str | Column) -> Column:
 
 def job_token(job_id: str | Column) -> Column:
     """Text after the second underscore of a job id."""
-    return F.element_at(F.split(col_(job_id), "_", 3), 3)
+    return F.get(F.split(col_(job_id), "_", 3), F.lit(2))
 
 
 def is_uuid(token: str | Column) -> Column:

@@ -101,3 +101,14 @@ def week_ending_date(line: str | Column) -> Column:
     text = F.format_string("%04d-%02d-%02d", year_i, month.cast("int"), day_i)
     ok = (month > 0) & (day_i >= 1) & (day_i <= 31) & (year_i >= 1)
     return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is one JSON value and nothing else.
+
+    Spark's JSON functions read the first value and ignore what follows it.
+    Inside an array, text after the value breaks the array or lengthens it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))

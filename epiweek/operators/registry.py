@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiweek.functions.text import first_match
+from epiweek.functions.text import first_match, is_json
 
 MODEL_PATH = "^pipeline/model_for_([0-9]+)/(.+)\\.joblib\\z"
 SIDECAR_PATH = "^pipeline/model_for_([0-9]+)/(.+)_metadata\\.json\\z"
@@ -52,7 +52,7 @@ def latest_model_metadata(latest: DataFrame, artifacts: DataFrame) -> DataFrame:
     sidecars = artifacts.select(F.col("path").alias("sidecar_path"), "body")
     joined = latest.withColumn("sidecar_path", F.replace("path", F.lit(".joblib"),
                                                          F.lit("_metadata.json")))
-    text = F.get_json_object(F.col("body"), "$.last_training_date")
+    text = F.when(is_json(F.col("body")), F.get_json_object(F.col("body"), "$.last_training_date"))
     date = F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
     return (joined.join(sidecars, "sidecar_path", "inner")
             .select("disease_code", "model_id", date.alias("last_training_date"))
@@ -67,6 +67,7 @@ def read_tuning_results(keys: DataFrame, artifacts: DataFrame) -> DataFrame:
     parsed = F.from_json(
         "body", "struct<model_id:string, created_at:string, best_params:map<string,string>,"
                 " MSE:double, MAE:double, R_squared:double>")
+    tuning = tuning.filter(is_json(F.regexp_replace("body", r"\bNaN\b", "0")))
     df = tuning.select("disease_code", doc.alias("_doc"), parsed.alias("_t")).filter(
         F.col("_doc").isNotNull())
     bp = F.col("_t.best_params")

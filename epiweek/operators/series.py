@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiweek.operators.plan_utils import bounded_broadcast
+
 from epiweek.functions.dates import as_date, months_before
 
 COUNT = "Current_Week_Occurrence_Count"
@@ -24,7 +26,7 @@ COUNT = "Current_Week_Occurrence_Count"
 def weekly_totals(occurrences: DataFrame, codes: list[str] | None = None) -> DataFrame:
     """National weekly totals: (Disease, Date, Total_Occurrences)."""
     df = occurrences
-    if codes:
+    if codes is not None:
         df = df.filter(F.col("Disease").isin([str(c) for c in codes]))
     return (df.groupBy("Disease", "Date")
             .agg(F.sum(COUNT).cast("bigint").alias("Total_Occurrences")))
@@ -122,6 +124,7 @@ def ignored_revisions(batches: DataFrame, staging: DataFrame) -> DataFrame:
     with none of the batch's count values."""
     key = ["Disease", "Region", "Date"]
     pending = batches.select("job_id", *key, F.col(COUNT).alias("batch_count")).distinct()
+    staging = staging.join(bounded_broadcast(pending.select(*key).distinct()), key, "left_semi")
     ranges = (staging.groupBy(*key)
               .agg(F.min(COUNT).alias("staging_min"), F.max(COUNT).alias("staging_max")))
     known = staging.select(*key, F.col(COUNT).alias("batch_count")).distinct()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiweek.functions.text import strip
+from epiweek.functions.text import is_json, strip
 
 
 def clean_reply(reply) -> F.Column:
@@ -32,7 +32,7 @@ def extract_sql(replies: DataFrame) -> DataFrame:
     is_text = F.schema_of_variant(value) == F.lit("STRING")
     is_object = F.schema_of_variant(v).startswith("OBJECT") & strip(cleaned).endswith("}")
     sql = F.try_variant_get(v, "$.SQL", "string")
-    return replies.select("reply_id", F.when(is_object & is_text & (F.length(sql) > 0), sql)
+    return replies.select("reply_id", F.when(is_object & is_json(cleaned) & is_text & (F.length(sql) > 0), sql)
                           .alias("sql"))
 
 

@@ -68,7 +68,8 @@ def ingest_reports(files: DataFrame, staging: LayeredTable, wh: Warehouse) -> Da
     """
     parsed = R.parse_with_quarantine(R.scan_reports(files))
     wh.overwrite(parsed, "batches", partition_by=["job_id"])
-    stored = wh.read("batches")
+    jobs = files.select("job_id").distinct()
+    stored = wh.read("batches", parsed.schema).join(bounded_broadcast(jobs), "job_id", "left_semi")
     wh.overwrite(stored.filter(F.col("reason").isNotNull())
                  .select("file_id", "job_id", "path", "reason", "fetched_at"), "quarantine")
     batches = stored.filter(F.col("reason").isNull()).select(*BATCH_COLUMNS, "job_id")

@@ -328,6 +328,15 @@ def attach_params(spark: SparkSession, tables_dir: str,
         "Disease", "Date", "Total_Occurrences", *ORDER_COLS)
 
 
+def write_run(wh: Warehouse, df: DataFrame, name: str, run_id: str) -> None:
+    """Store the rows of one run; a rerun with the same id replaces them."""
+    wh.overwrite(df.withColumn("run_id", F.lit(run_id)), name, partition_by=["run_id"])
+
+
+def run_id_of(run_ts: dt.datetime, token: str) -> str:
+    return f"{run_ts:%Y%m%dT%H%M%S}-{token}"
+
+
 def train_models(spark: SparkSession, tables_dir: str, run_ts: dt.datetime, token: str,
                  wh: Warehouse, months: int = 3, tuning_dir: str | None = None) -> DataFrame:
     """Fit each tuned national series on all but its last ``months`` months,
@@ -367,25 +376,27 @@ def train_models(spark: SparkSession, tables_dir: str, run_ts: dt.datetime, toke
     states = ok.select("model_id", F.col("Disease").alias("disease_code"), *ORDER_COLS,
                        "coefficients", "train_values", "all_values", "train_end",
                        "last_training_date", ts.alias("created_at"))
-    wh.append(states.select(*[f.name for f in MODEL_STATES.fields]), "model_states")
+    run_id = run_id_of(run_ts, token)
+    write_run(wh, states.select(*[f.name for f in MODEL_STATES.fields]), "model_states", run_id)
     (ok.select(F.date_format("last_training_date", "yyyy-MM-dd").alias("last_training_date"),
-               "model_id", F.col("Disease").alias("disease_code"))
-     .write.mode("append").json(wh.path("model_sidecars")))
+               "model_id", F.col("Disease").alias("disease_code"), F.lit(run_id).alias("run_id"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
+     .json(wh.path("model_sidecars")))
     metrics = ok.select("model_id", F.explode(F.array(
         *[F.struct(F.lit(n).alias("metric_name"), F.col(n).cast("double").alias("metric_value"))
           for n in ("r2", "mae", "mse")])).alias("m")).select("model_id", "m.*")
-    wh.append(metrics, "model_metrics")
+    write_run(wh, metrics, "model_metrics", run_id)
     params = ok.select("model_id", F.explode(F.array(
         F.struct(F.lit("order").alias("parameter_name"), F.col("order").alias("parameter_value")),
         F.struct(F.lit("seasonal_order").alias("parameter_name"),
                  F.col("seasonal_order").alias("parameter_value")))).alias("x")).select(
         "model_id", "x.*")
-    wh.append(params, "model_parameters")
+    write_run(wh, params, "model_parameters", run_id)
     path = F.format_string("pipeline/model_for_%s/%s.joblib", F.col("Disease"), F.col("model_id"))
     runs = ok.select("model_id", F.lit("SARIMA Model").alias("name"),
                      F.lit(wh.path("models")).alias("gcs_path"), path.alias("model_path"),
                      F.col("Disease").alias("disease_code"), ts.alias("created_at"))
-    wh.append(runs, "model_runs")
+    write_run(wh, runs, "model_runs", run_id)
     return done
 
 
@@ -436,49 +447,90 @@ def forecast_states(states: DataFrame, h: int, anchor: str) -> DataFrame:
     return states.select("model_id", *ORDER_COLS, "coefficients", values).mapInPandas(run, schema)
 
 
-def predict_from_registry(wh: Warehouse, run_ts: dt.datetime, h: int = 8,
+def predict_from_registry(wh: Warehouse, run_ts: dt.datetime, token: str, h: int = 8,
                           anchor: str = "latest") -> DataFrame:
-    """Forecasts of each disease's latest registered model, appended to
+    """Forecasts of each disease's latest registered model, stored in
     ``predictions``.  Only models with a ``model_runs`` row are used."""
     runs = wh.read("model_runs").select("model_id", "disease_code")
     latest = (runs.groupBy("disease_code").agg(F.max("model_id").alias("model_id")))
-    states = wh.read("model_states", MODEL_STATES).join(latest, ["model_id", "disease_code"],
-                                                        "left_semi")
+    states = wh.read("model_states").join(latest, ["model_id", "disease_code"], "left_semi")
     fc = forecast_states(states, h, anchor)
-    ts = F.lit(run_ts).cast("timestamp")
-    rows = (states.select("model_id", "disease_code", "last_training_date").join(fc, "model_id")
-            .select("model_id", hour_floor(ts).alias("inference_date"), "disease_code",
-                    "last_training_date", F.posexplode("forecast").alias("i", "v"))
-            .select("model_id", "inference_date",
-                    F.date_add("last_training_date", ((F.col("i") + 1) * 7).cast("int"))
-                    .alias("date"),
-                    F.col("v").alias("predicted_occurrence"),
-                    F.col("disease_code").alias("Disease")))
-    wh.append(rows, "predictions")
-    return wh.read("predictions").join(latest.select("model_id"), "model_id", "left_semi").filter(
-        F.col("inference_date") == hour_floor(ts))
+    rows = (states.select("model_id", "disease_code", "last_training_date").join(fc, "model_id"))
+    return store_predictions(wh, rows, run_ts, token)
+
+
+def store_predictions(wh: Warehouse, forecasts: DataFrame, run_ts: dt.datetime, token: str) -> DataFrame:
+    """Label forecasts (model_id, disease_code, last_training_date, forecast)
+    by week, add them to ``predictions``, and return this run's rows."""
+    run_id = run_id_of(run_ts, token)
+    rows = forecasts.select(
+        "model_id", hour_floor(F.lit(run_ts).cast("timestamp")).alias("inference_date"), "disease_code",
+        "last_training_date", F.posexplode("forecast").alias("i", "v")).select(
+        "model_id", "inference_date",
+        F.date_add("last_training_date", ((F.col("i") + 1) * 7).cast("int")).alias("date"),
+        F.col("v").alias("predicted_occurrence"), F.col("disease_code").alias("Disease"))
+    write_run(wh, rows, "predictions", run_id)
+    return wh.read("predictions").filter(F.col("run_id") == run_id).drop("run_id")
+
+
+def continue_series(state, h: int) -> list[float]:
+    """The next ``h`` values of a stored seasonal ARIMA state.
+
+    The model is A(B) y = M(B) e in the shift B to the previous week, with
+    earlier values and errors, and all future errors, taken as zero."""
+    import numpy as np
+
+    def seasonal(coefficients, sign):
+        out = np.zeros(len(coefficients) * state.s + 1)
+        out[::max(state.s, 1)][:len(coefficients) + 1] = [1.0, *(sign * c for c in coefficients)]
+        return out
+
+    lags = np.convolve([1.0, *(-c for c in state.ar)], seasonal(state.sar, -1.0))
+    for _ in range(state.d):
+        lags = np.convolve(lags, [1.0, -1.0])
+    for _ in range(state.sd):
+        lags = np.convolve(lags, seasonal([1.0], -1.0))
+    errors = np.convolve([1.0, *state.ma], seasonal(state.sma, 1.0))
+    y = np.r_[np.zeros(len(lags)), state.last_values, np.zeros(h)]
+    e = np.r_[np.zeros(len(errors)), state.last_errors, np.zeros(h)]
+    for k in range(h, 0, -1):
+        i, j = len(y) - k, len(e) - k
+        y[i] = errors[1:] @ e[j - len(errors) + 1:j][::-1] - lags[1:] @ y[i - len(lags) + 1:i][::-1]
+    return y[len(y) - h:].tolist()
 
 
 def predict_latest(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                   token: str = DEFAULT_TOKEN, anchor: str = "latest", h: int = 8,
-                   warehouse: str | None = None) -> DataFrame:
-    """Eight weekly forecasts per disease from its latest registered model.
-
-    The stored model binaries cannot be read back, so the registry is first
-    filled by a training run over the tuned series; the forecasts then come
-    from each disease's latest model and are labelled from its last
-    training date.
-    """
+                   token: str = DEFAULT_TOKEN, h: int = 8, warehouse: str | None = None) -> DataFrame:
+    """Eight weekly forecasts per disease from its latest stored model,
+    labelled from the model's last training date.  Nothing is trained; a
+    disease whose latest model has no stored state is skipped."""
+    from epiweek.session import ship_package
+
+    ship_package(spark)
     wh = warehouse_for(spark, "predict_latest", warehouse)
-    train_models(spark, tables_dir, run_ts, token, wh)
-    return predict_from_registry(wh, run_ts, h, anchor)
+    columns = ["d", "sd", "s", "ar", "ma", "sar", "sma", "last_values", "last_errors"]
+    states = table(spark, tables_dir, "model_states").select("model_id", *columns)
+
+    def run(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            yield pd.DataFrame({"disease_code": pdf["disease_code"], "model_id": pdf["model_id"],
+                                "last_training_date": pdf["last_training_date"],
+                                "forecast": [continue_series(state, h) for state in pdf.itertuples()]})
+
+    rows = latest_model_metadata(spark, tables_dir).join(states, "model_id").mapInPandas(
+        run, "disease_code string, model_id string, last_training_date date, forecast array<double>")
+    return store_predictions(wh, rows, run_ts, token)
 
 
 def weekly_train_predict(spark: SparkSession, tables_dir: str,
                          run_ts: dt.datetime = DEFAULT_RUN_TS, token: str = DEFAULT_TOKEN,
                          anchor: str = "latest", warehouse: str | None = None) -> DataFrame:
     """Train and register a model per tuned series, then forecast 8 weeks."""
-    return predict_latest(spark, tables_dir, run_ts, token, anchor, 8, warehouse)
+    wh = warehouse_for(spark, "weekly_train_predict", warehouse)
+    train_models(spark, tables_dir, run_ts, token, wh)
+    return predict_from_registry(wh, run_ts, token, 8, anchor)
 
 
 # Expected-result SQL (DuckDB dialect) for the registry queries.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from epiweek.operators import series as S
+from epiweek.operators.plan_utils import bounded_broadcast
 from epiweek.plans.common import table, warehouse_for
 from epiweek.schemas import NATIONAL_SERIES, SERIES_CSV
 
@@ -57,7 +58,8 @@ def export_national_series(spark: SparkSession, tables_dir: str,
     back = (spark.read.schema(csv_schema)
             .option("header", True).option("dateFormat", "yyyy-MM-dd")
             .csv(wh.path("training_data")))
-    return back.select(*[f.name for f in schema.fields])
+    exported = totals.select("Disease").distinct()
+    return back.join(bounded_broadcast(exported), "Disease", "left_semi").select(*[f.name for f in schema.fields])
 
 
 def series_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,22 +11,15 @@ follow the same plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Files written per partition value: a value holding a large share of the
-# rows is still written by several tasks, while many small values do not
-# each scatter one file per task.
-FILES_PER_VALUE = 4
 
+def cluster_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by partition value before a partitioned write.
 
-def cluster_for_write(df: DataFrame, partition_by: list[str],
-                      files_per_value: int = FILES_PER_VALUE) -> DataFrame:
-    """Group rows by partition value (plus a deterministic salt) before a
-    partitioned write."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
-    n = max(df.sparkSession.sparkContext.defaultParallelism * 2, 1)
-    return df.repartition(n, *[F.col(c) for c in partition_by], salt)
+    Adaptive execution splits a large value over as many tasks as its size
+    needs and packs small ones together."""
+    return df.hint("rebalance", *partition_by)
 
 
 class Warehouse:

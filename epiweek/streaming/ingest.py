@@ -28,21 +28,24 @@ from epiweek.plans.loads import BATCH_COLUMNS
 from epiweek.schemas import REPORT_FILES
 
 
-def report_stream(spark: SparkSession, landing: str, source_format: str = "parquet",
-                  max_files_per_trigger: int = 1) -> DataFrame:
+RAW_FILES = "path string, modificationTime timestamp, length long, content binary"
+
+
+def report_stream(spark: SparkSession, landing: str, source_format: str = "parquet") -> DataFrame:
     """Landed report files as a stream with the report_files columns.
 
+    A micro-batch takes everything that has landed, so a job whose files
+    arrive together is never cut in two.
+
     ``parquet``: landed files hold report_files rows.  ``binaryFile``: raw
     ``.txt`` report files under ``<landing>/<job_id>/``; the job id is the
     parent folder and the fetch time the file's modification time.
     """
     if source_format == "parquet":
-        return (spark.readStream.schema(REPORT_FILES)
-                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
+        return spark.readStream.schema(REPORT_FILES).parquet(landing)
     if source_format == "binaryFile":
-        raw = (spark.readStream.format("binaryFile").option("pathGlobFilter", "*.txt")
-               .option("recursiveFileLookup", "true")
-               .option("maxFilesPerTrigger", max_files_per_trigger).load(landing))
+        raw = (spark.readStream.format("binaryFile").schema(RAW_FILES)
+               .option("pathGlobFilter", "*.txt").option("recursiveFileLookup", "true").load(landing))
         job = F.element_at(F.split("path", "/"), -2)
         return raw.select(F.xxhash64("path").alias("file_id"), job.alias("job_id"),
                           F.concat_ws("/", job, F.element_at(F.split("path", "/"), -1))
@@ -55,7 +58,11 @@ def report_stream(spark: SparkSession, landing: str, source_format: str = "parqu
 def load_micro_batch(files: DataFrame, batch_id: int, staging: LayeredTable) -> None:
     """Parse one micro-batch of files and append unseen keys to staging."""
     load_id = f"stream-{batch_id:012d}"
-    parsed = R.parse_reports(R.scan_reports(files)).select(*BATCH_COLUMNS, "job_id")
+    rows = R.parse_reports(R.scan_reports(files)).select(*BATCH_COLUMNS, "job_id")
+    wh = staging.wh
+    wh.overwrite(rows.withColumn("load_id", F.lit(load_id)), "stream_batches", partition_by=["load_id"])
+    parsed = wh.read("stream_batches", rows.withColumn("load_id", F.lit(load_id)).schema).filter(
+        F.col("load_id") == load_id).drop("load_id")
     positions = bounded_broadcast(files.groupBy("job_id").agg(F.min("fetched_at")
                                                               .alias("job_started")))
     ordered = parsed.join(positions, "job_id", "inner")
@@ -66,11 +73,10 @@ def load_micro_batch(files: DataFrame, batch_id: int, staging: LayeredTable) ->
 
 
 def start_ingest(spark: SparkSession, landing: str, staging: LayeredTable, checkpoint: str,
-                 source_format: str = "parquet", available_now: bool = True,
-                 max_files_per_trigger: int = 1) -> StreamingQuery:
+                 source_format: str = "parquet", available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream; ``available_now`` processes what has landed
     and stops, as a scheduled incremental run does."""
-    stream = report_stream(spark, landing, source_format, max_files_per_trigger)
+    stream = report_stream(spark, landing, source_format)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         load_micro_batch(batch, batch_id, staging)

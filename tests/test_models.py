@@ -118,3 +118,48 @@ def test_tune_then_train_from_written_documents(spark, data_dir, tmp_path):
         b = best[r.Disease]
         assert r.order == f"({b.p}, {b.d}, {b.q})"
         assert r.seasonal_order == f"({b.sp}, {b.sd}, {b.sq}, {b.s})"
+
+
+def test_reruns_replace_their_rows(spark, small_warehouse, tmp_path):
+    runs = [models.weekly_train_predict(spark, small_warehouse, warehouse=str(tmp_path / "wh")).count() for _ in range(2)]
+    assert runs == [8, 8]
+    assert spark.read.parquet(f"{tmp_path}/wh/model_runs").count() == 1
+
+
+def test_forecasts_continue_stored_states(spark, tmp_path):
+    """Closed forms: a random walk with season 2, an AR(1), and an MA(1)."""
+    states = [("202401010000-a", 1, 1, 2, [], [], [], [], [1.0, 5.0, 2.0], []),
+              ("202401010000-b", 0, 0, 0, [0.5], [], [], [], [8.0], []),
+              ("202401010000-c", 0, 0, 0, [], [0.5], [], [], [8.0], [4.0])]
+    arrays = "ar array<double>, ma array<double>, sar array<double>, sma array<double>, last_values array<double>, last_errors array<double>"
+    spark.createDataFrame(states, f"model_id string, d int, sd int, s int, {arrays}").write.parquet(f"{tmp_path}/model_states.parquet")
+    bodies = []
+    for code, model in [("1", "a"), ("2", "b"), ("3", "c"), ("4", "missing")]:
+        path = f"pipeline/model_for_{code}/202401010000-{model}"
+        bodies += [(f"{path}.joblib", None), (f"{path}_metadata.json", '{"last_training_date": "2024-01-06"}')]
+    arts = [(path, body, 1, dt.datetime(2024, 1, 6)) for path, body in bodies]
+    spark.createDataFrame(arts, ARTIFACTS).write.parquet(f"{tmp_path}/artifacts.parquet")
+    for _ in range(2):
+        rows = models.predict_latest(spark, str(tmp_path), h=3, warehouse=f"{tmp_path}/wh").orderBy("Disease", "date").collect()
+        assert [r.predicted_occurrence for r in rows] == [6.0, 3.0, 7.0, 4.0, 2.0, 1.0, 2.0, 0.0, 0.0]
+    assert rows[0].date == dt.date(2024, 1, 13)
+    assert not (tmp_path / "wh" / "model_runs").exists()
+
+
+WALK = (0, 1, 0, 0, 0, 0, 4)
+
+
+def test_jobs_on_a_random_walk(spark, small_warehouse, tmp_path):
+    """With order (0,1,0) every forecast is the last value, 52."""
+    wh = str(tmp_path / "wh")
+    national = models.forecast_sarima_series(spark, small_warehouse, orders=WALK, h=3, warehouse=wh).collect()
+    regional = models.regional_forecast(spark, small_warehouse, orders=WALK, h=3, warehouse=wh).collect()
+    assert {r.forecast for r in national + regional} == {52.0} and len(national) == len(regional) == 3
+    recent = models.recent_forecast(spark, small_warehouse, orders=WALK, warehouse=wh).collect()
+    assert [r.Weekly_Average_incidence for r in recent] == [52] * 4
+    budget = models.budgeted_search(spark, small_warehouse, grid="closed_form", trials=2, warehouse=wh).first()
+    assert budget.n_tried == 2 and budget.status == "ok"
+    searched = models.regional_grid_search(spark, small_warehouse, grid="closed_form", warehouse=wh).first()
+    assert (searched.Disease, searched.Region, searched.status) == ("370", "Maine", "ok")
+    fits = models.fit_sarima_series(spark, small_warehouse, grid="closed_form", warehouse=wh).collect()
+    assert {r.n_obs for r in fits} == {52}
