@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from epiweek.llm.common import small_side, written
 from epiweek.llm.decontamination import build_automata, find_contamination
 from epiweek.llm.repeated_passages import find_repeats, keep_rest
-from epiweek.llm.sentence_pieces import default_model, encode_and_decode
+from epiweek.llm.sentence_pieces import default_model, encode_documents
 from epiweek.llm.similar_documents import similar_groups
 from epiweek.llm.toxicity import is_toxic, toxicity_score, train
 from epiweek.session import ship_package
@@ -67,9 +67,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     ship_package(spark)
-    found = docs.select("doc_id", "lang", "source", "text", encode_and_decode(F.col("text"), default_model("piece_bpe_32k.model")).alias("e"))
-    return found.select("doc_id", "lang", "source", "text", (F.octet_length("e.ids") / 4).cast("long").alias("n_tokens"), "e.ids",
-                        (F.col("e.decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    return encode_documents(docs.select("doc_id", "lang", "source", "text"), default_model("piece_bpe_32k.model"))
 
 
 STAGES = [

@@ -3,9 +3,11 @@ pieces of bounded size, per-worker model caches, and size-checked broadcasts."""
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,18 @@ BROADCAST_ROWS = 1_000_000
 _MODELS: dict[tuple[str, str], object] = {}
 
 
-def bounded_slices(texts, max_size: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def release_memory() -> None:
+    """Give memory that earlier batches and jobs have freed back to the
+    system; Python workers live on and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def bounded_slices(texts, max_size: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Ranges [a, b) of ``texts`` that hold about ``max_size`` characters or
     one text, so that working arrays stay small whatever the batch size."""
+    release_memory()
     start = size = 0
     for i, text in enumerate(texts):
         n = len(text) if text is not None else 0
@@ -32,8 +43,13 @@ def bounded_slices(texts, max_size: int = 1 << 21) -> Iterator[tuple[int, int]]:
 
 
 def cached_model(kind: str, data: bytes, build: Callable[[bytes], object]):
-    """``build(data)``, made once in each Python worker."""
+    """``build(data)``, made once in each Python worker.
+
+    Spark keeps workers from one job to the next, so models of other
+    operators (the first word of ``kind`` names them) are let go."""
     key = (kind, hashlib.sha256(data).hexdigest())
+    for other in [k for k in _MODELS if k[0].split()[0] != kind.split()[0]]:
+        del _MODELS[other]
     if key not in _MODELS:
         _MODELS[key] = build(data)
     return _MODELS[key]

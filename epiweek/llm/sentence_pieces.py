@@ -15,8 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epiweek.llm.common import bounded_slices, cached_model
 from epiweek.llm.pair_merging import PairTable, merge_all
@@ -25,7 +27,7 @@ from epiweek.sources.tables import read_table
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
-MAX_CACHED_UNITS = 400_000
+MAX_CACHED_UNITS = 150_000
 
 codecs.register_error("replace_each_byte", lambda e: ("�", e.start + 1))
 
@@ -148,6 +150,32 @@ def encode_and_decode(text: Column, model_file: str) -> Column:
     return run(text)
 
 
+def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``n_tokens``, ``ids`` (as :func:`encode_and_decode`) and
+    ``exact``: whether the ids give back the text (a null one: "").
+
+    Rows go through in small pieces, so ids never pile up in a worker."""
+    with open(model_file, "rb") as f:
+        data = f.read()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = cached_model("pieces", data, PieceModel)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                texts, ids, exact = part.column(text_col).to_pylist(), [], []
+                for a, b in bounded_slices(texts):
+                    new = model.encode(texts[a:b])
+                    exact += [d == (t or "") for d, t in zip(model.decode(new), texts[a:b], strict=True)]
+                    ids += new
+                found = [pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(exact, pa.bool_())]
+                yield pa.RecordBatch.from_arrays([*part.columns, *found], [*part.schema.names, "n_tokens", "ids", "exact"])
+
+    schema = T.StructType([*docs.schema.fields, T.StructField("n_tokens", T.LongType()),
+                           T.StructField("ids", T.BinaryType()), T.StructField("exact", T.BooleanType())])
+    return docs.mapInArrow(run, schema)
+
+
 def digests(text: Column, model_file: str) -> Column:
     """As :func:`encode_and_decode`, reduced in the workers to the number of
     ids and the SHA-256 of the ids and of the decoded text."""

@@ -26,7 +26,7 @@ from epiweek.sources.tables import read_table
 BUCKETS = 1 << 15
 STEM_BYTES = 4
 WIDTHS = (1, 2, 3)
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 200_000
 # The classifier is fitted on at most so many labelled texts of at most so
 # many bytes each; scoring always reads every text whole.
 TRAINING_TEXTS = 8_000
