@@ -3,9 +3,10 @@
 A passage is any string of 50 bytes.  Every such window is filed under the
 least hash among its 16-byte substrings, so equal windows meet under one key
 wherever they stand, and neighbouring windows mostly share a key and travel
-as one piece of text.  Only keys of two or more documents are followed up:
-their pieces stream by in document order, and each window is looked up among
-those that came before.
+as one piece of text.  Only keys of two or more documents are followed up.
+Tasks build run-length compressed indexes of the pieces of their keys and
+stream the pieces through them: matches of 50 bytes or more that an earlier
+document has are marked.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiweek.llm.common import bounded_slices, small_side, written
+from epiweek.llm.common import bounded_slices, release_memory, small_side, written
 from epiweek.llm.hashing import BASE, INVERSE, mix, powers
+from epiweek.llm.run_index import RunIndex
 from epiweek.session import ship_package
 from epiweek.sources.tables import read_table
 
 MATCH = 50
 GRAM = 16
+# Longer runs of windows with one key, as periodic texts have, are cut.
+PIECE_WINDOWS = 200
 
 
 def window_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -48,6 +52,10 @@ def window_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     keys = least[starts[text] + inner]
     first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])]) if len(keys) else np.zeros(0, np.int64)
     last = np.r_[first[1:], len(keys)][:len(first)] - 1
+    count = (last - first) // PIECE_WINDOWS + 1
+    part = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    first = np.repeat(first, count) + part * PIECE_WINDOWS
+    last = np.minimum(np.repeat(last, count), first + PIECE_WINDOWS - 1)
     return text[first], inner[first], inner[last], mix(keys[first]).view(np.int64)
 
 
@@ -91,27 +99,49 @@ def repeated_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Stream (key, id, start, piece), sorted by key and id, and return the
     parts (id, a, b) made of windows that a smaller id has as well.
 
-    Of each key only the different pieces and windows are held."""
-    key, pieces, windows = None, {}, {}
+    The different pieces of a batch form one index.  Indexes of earlier
+    batches are held as long as the key that they end with goes on."""
+    earlier, last_key = [], None
     for batch in batches:
-        ids, starts, ends = [], [], []
-        for k, i, start, piece in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "start", "piece")), strict=True):
-            if k != key:
-                key, pieces, windows = k, {}, {}
-            if pieces.setdefault(piece, i) < i:
-                ids.append(i)
-                starts.append(start)
-                ends.append(start + len(piece))
-                continue
-            for at in range(len(piece) - MATCH + 1):
-                if windows.setdefault(piece[at:at + MATCH], i) < i:
-                    if ids and ids[-1] == i and starts[-1] <= start + at <= ends[-1]:
-                        ends[-1] = start + at + MATCH
-                    else:
-                        ids.append(i)
-                        starts.append(start + at)
-                        ends.append(start + at + MATCH)
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, starts, ends)], ["id", "a", "b"])
+        if not batch.num_rows:
+            continue
+        release_memory()
+        keys, ids, starts = (batch.column(c).to_numpy() for c in ("key", "id", "start"))
+        numbers: dict[bytes, int] = {}
+        number = np.array([numbers.setdefault(p, len(numbers)) for p in batch.column("piece").to_pylist()])
+        pieces = list(numbers)
+        owner = ids[np.unique(number, return_index=True)[1]]
+        index = RunIndex(pieces, owner, MATCH)
+        _, earliest = index.stream(pieces)
+        if keys[0] != last_key:
+            earlier = []
+        going_on = pieces[:number[keys == keys[0]].max() + 1]
+        for known in earlier:
+            _, before = known.stream(going_on)
+            earliest[:len(before)] = np.minimum(earliest[:len(before)], before)
+        last_key = keys[-1]
+        earlier = [*(earlier if last_key == keys[0] else []), index]
+
+        sizes = np.array([len(p) for p in pieces])
+        begins = np.cumsum(sizes + 1) - sizes - 1
+        piece, a, b = matched_spans(earliest < np.repeat(owner, sizes + 1), begins)
+        # A piece that an earlier document has goes whole, others by their spans.
+        whole, own = np.flatnonzero(ids > owner[number]), np.flatnonzero(ids == owner[number])
+        low = np.searchsorted(piece, number[own])
+        count = np.searchsorted(piece, number[own], side="right") - low
+        row, span = np.repeat(own, count), np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        columns = (np.r_[ids[whole], ids[row]], np.r_[starts[whole], starts[row] + a[span]],
+                   np.r_[starts[whole] + sizes[number[whole]], starts[row] + b[span]])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "a", "b"])
+
+
+def matched_spans(matched: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece number, start and end of the bytes under each run of matched
+    windows; pieces begin at ``begins``."""
+    at = np.flatnonzero(matched)
+    first, last = at[np.diff(at, prepend=-2) != 1], at[np.diff(at, append=-2) != 1]
+    piece = np.searchsorted(begins, first, side="right") - 1
+    return piece, first - begins[piece], last - begins[piece] + MATCH
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
-from epiweek.llm.repeated_passages import MATCH, find_repeats, without_spans
+import pyarrow as pa
+import pytest
+
+from epiweek.llm.repeated_passages import MATCH, find_repeats, repeated_parts, without_spans
 
 
 def brute_force(rows):
@@ -37,6 +40,19 @@ def test_spans_equal_comparing_all_windows(spark, documents, rng):
     assert found == brute_force(rows)
 
 
+@pytest.mark.parametrize("rows_a_batch", [1, 3, 100])
+def test_a_key_may_span_batches(rng, rows_a_batch):
+    passages = ["".join(rng.choice("abcd") for _ in range(80)) for _ in range(2)]  # keys have no string in common
+    texts = [(i, passages[i > 1][rng.randint(0, 20):rng.randint(60, 80)] + rng.choice("xy") * rng.randint(0, 9)) for i in range(12)]
+    rows = [{"key": key, "id": i, "start": 0, "piece": text.encode()} for key, part in enumerate((texts[:2], texts[2:])) for i, text in part]
+    batches = [pa.RecordBatch.from_pylist(rows[k:k + rows_a_batch]) for k in range(0, 12, rows_a_batch)]
+    covered = {}
+    for part in (r for batch in repeated_parts(iter(batches)) for r in batch.to_pylist()):
+        covered.setdefault(part["id"], set()).update(range(part["a"], part["b"]))
+    expected = brute_force(texts[:2]) | brute_force(texts[2:])
+    assert covered == {i: {j for a, b in spans for j in range(a, b)} for i, spans in expected.items()}
+
+
 def test_no_documents(documents):
     assert find_repeats(documents([])).count() == 0
 
