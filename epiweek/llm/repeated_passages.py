@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiweek.llm.common import bounded_slices, release_memory, small_side, written
+from epiweek.llm.common import bounded_slices, small_side, written
 from epiweek.llm.hashing import BASE, INVERSE, mix, powers
 from epiweek.llm.run_index import RunIndex
 from epiweek.session import ship_package
@@ -99,13 +99,10 @@ def repeated_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Stream (key, id, start, piece), sorted by key and id, and return the
     parts (id, a, b) made of windows that a smaller id has as well.
 
-    The different pieces of a batch form one index.  Indexes of earlier
-    batches are held as long as the key that they end with goes on."""
+    The different pieces of about a megabyte form one index.  Earlier indexes
+    are held as long as the key that they end with goes on."""
     earlier, last_key = [], None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        release_memory()
+    for batch in (whole.slice(a, b - a) for whole in batches for a, b in bounded_slices(whole.column("piece").to_pylist())):
         keys, ids, starts = (batch.column(c).to_numpy() for c in ("key", "id", "start"))
         numbers: dict[bytes, int] = {}
         number = np.array([numbers.setdefault(p, len(numbers)) for p in batch.column("piece").to_pylist()])

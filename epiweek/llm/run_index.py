@@ -1,6 +1,6 @@
 """Run-length compressed index of a collection of short texts.
 
-The rotations of the collection are sorted by their first 64 bytes, and the
+The rotations of the collection are sorted by their first 72 bytes, and the
 bytes before them form its Burrows-Wheeler transform, kept as runs of equal
 bytes with the text positions of each run's two ends.  A text streams through
 from right to left: while the byte before the current row is the next one of
@@ -15,6 +15,8 @@ import numpy as np
 DEPTH = 64
 # No UTF-8 text holds this byte.
 SEPARATOR = b"\xff"
+# Three ranks among so many rotations fit into one 64-bit sorting key.
+MAX_BYTES = 1 << 21
 NOWHERE = np.iinfo(np.int64).max
 
 
@@ -30,36 +32,43 @@ def windows_from(data: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(np.resize(data, len(data) + DEPTH), DEPTH)
 
 
-def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorting order of ``keys``, and for each its rank among distinct keys."""
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """The rank of each key among the distinct keys."""
     order = np.argsort(keys)
-    ranks = np.empty(len(keys), np.uint64)
-    ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
-    return order, ranks
+    ranks, ordered = np.empty(len(keys), np.uint64), keys[order]
+    ranks[order] = np.cumsum(np.diff(ordered, prepend=ordered[:1]) != 0)
+    return ranks
 
 
-def sort_rotations(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rotations sorted by 64 bytes, and the rank of each by 32 bytes."""
+def sort_rotations(data: np.ndarray, match: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rotations sorted by 72 bytes, and for each a number that stands for its
+    first ``match`` bytes (48 to 72)."""
     keys = data.astype(np.uint64)
     for size in (1, 2, 4):
         keys = (keys << np.uint64(8 * size)) | np.roll(keys, -size)
-    order, ranks = dense_ranks(keys)
-    for size in (8, 16, 32):
-        by_half = ranks
-        order, ranks = dense_ranks((ranks << np.uint64(32)) | np.roll(ranks, -size))
-    return order, by_half
+
+    def three(ranks, second, third):
+        scale = ranks.max() + np.uint64(1)
+        return (ranks * scale + np.roll(ranks, -second)) * scale + np.roll(ranks, -third)
+
+    ranks = dense_ranks(three(dense_ranks(keys), 8, 16))
+    return np.argsort(three(ranks, 24, 48)), three(ranks, 24, match - 24)
 
 
 class RunIndex:
     """Index of ``texts``, where text i belongs to document ``ids[i]``; finds
-    strings of ``match`` bytes (32 to 64)."""
+    strings of ``match`` bytes (48 to 64).  The texts and one separator for
+    each hold MAX_BYTES at most."""
 
     def __init__(self, texts: list[bytes], ids: np.ndarray, match: int):
         data, sizes, _ = join_texts(texts)
-        rows, ranks = sort_rotations(data)
+        if len(data) > MAX_BYTES:
+            raise ValueError(f"{len(data)} bytes are too many for one index")
+        rows, strings = sort_rotations(data, match)
         self.match, self.windows = match, windows_from(data)
         before = data[rows - 1]
-        first = np.flatnonzero(np.r_[True, before[1:] != before[:-1]])
+        changes = np.r_[True, before[1:] != before[:-1]]
+        first, self.run_of = np.flatnonzero(changes), np.cumsum(changes, dtype=np.int32) - 1
         self.start = np.r_[first, len(data)]
         self.byte = before[first].astype(np.int64)
         self.first_at, self.last_at = rows[first], rows[self.start[1:] - 1]
@@ -70,9 +79,10 @@ class RunIndex:
         self.leads_to = np.empty(len(first), np.int64)
         self.leads_to[self.by_byte] = np.cumsum(lengths) - lengths
         # Rows that begin with the same string, and its earliest document.
-        head, tail = ranks[rows], ranks[(rows + match - 32) % len(data)]
-        self.groups = np.flatnonzero(np.r_[True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])])
-        self.earliest = np.minimum.reduceat(np.repeat(ids, sizes + 1)[rows], self.groups)
+        strings = strings[rows]
+        changes = np.r_[True, strings[1:] != strings[:-1]]
+        self.group_of = np.cumsum(changes, dtype=np.int32) - 1
+        self.earliest = np.minimum.reduceat(np.repeat(ids, sizes + 1)[rows], np.flatnonzero(changes))
 
     def _nearest(self, byte, run, ahead, length):
         """Run, row and remaining match after moving to a run of ``byte``;
@@ -103,12 +113,12 @@ class RunIndex:
         for step, n in enumerate(active.tolist(), 1):
             at, row, length = ends[order[:n]] - step, row[:n].copy(), length[:n].copy()
             byte = data[at].astype(np.int64)
-            run = np.searchsorted(self.start, row, side="right") - 1
+            run = self.run_of[row]
             lost = np.flatnonzero(self.byte[run] != byte)
             run[lost], row[lost], length[lost] = self._nearest(byte[lost], run[lost], ahead[at[lost] + 1], length[lost])
             row = self.leads_to[run] + row - self.start[run]
             length = np.minimum(length + 1, DEPTH)
             lengths[at] = length
             found = np.flatnonzero(length >= self.match)
-            earliest[at[found]] = self.earliest[np.searchsorted(self.groups, row[found], side="right") - 1]
+            earliest[at[found]] = self.earliest[self.group_of[row[found]]]
         return lengths, earliest
