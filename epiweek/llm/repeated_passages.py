@@ -46,17 +46,24 @@ def window_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         least, step = np.minimum(least[:-step], least[step:]), 2 * step
     if step < width:
         least = np.minimum(least[:step - width], least[width - step:])
+    # Runs end where the key changes, where a text begins, and behind its last window.
     starts = np.cumsum(sizes) - sizes
-    text = np.repeat(np.arange(len(texts)), np.maximum(sizes - MATCH + 1, 0))
-    inner = np.arange(len(text)) - np.repeat(np.r_[0, np.cumsum(np.maximum(sizes - MATCH + 1, 0))[:-1]], np.maximum(sizes - MATCH + 1, 0))
-    keys = least[starts[text] + inner]
-    first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])]) if len(keys) else np.zeros(0, np.int64)
-    last = np.r_[first[1:], len(keys)][:len(first)] - 1
+    ends = starts + np.maximum(sizes - MATCH + 1, 0)
+    edge = np.zeros(len(data) + 1, bool)
+    edge[1:len(least)] = least[1:] != least[:-1]
+    edge[starts] = edge[ends] = edge[-1] = True
+    edges = np.flatnonzero(edge)
+    first, last = edges[:-1], edges[1:] - 1
+    text = np.searchsorted(starts, first, side="right") - 1
+    inside = first < ends[text]
+    text, first, last = text[inside], first[inside], last[inside]
+    keys = mix(least[first]).view(np.int64)
     count = (last - first) // PIECE_WINDOWS + 1
     part = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    text, keys = np.repeat(text, count), np.repeat(keys, count)
     first = np.repeat(first, count) + part * PIECE_WINDOWS
     last = np.minimum(np.repeat(last, count), first + PIECE_WINDOWS - 1)
-    return text[first], inner[first], inner[last], mix(keys[first]).view(np.int64)
+    return text, first - starts[text], last - starts[text], keys
 
 
 def window_keys(text: Column) -> Column:

@@ -70,14 +70,15 @@ class RunIndex:
         changes = np.r_[True, before[1:] != before[:-1]]
         first, self.run_of = np.flatnonzero(changes), np.cumsum(changes, dtype=np.int32) - 1
         self.start = np.r_[first, len(data)]
-        self.byte = before[first].astype(np.int64)
+        self.byte = before[first]
         self.first_at, self.last_at = rows[first], rows[self.start[1:] - 1]
         # Runs by byte: the rows that their bytes lead to follow each other.
         self.by_byte = np.argsort(self.byte, kind="stable")
-        self.places = self.byte[self.by_byte] * len(first) + self.by_byte
+        self.places = self.byte[self.by_byte].astype(np.int64) * len(first) + self.by_byte
         lengths = np.diff(self.start)[self.by_byte]
-        self.leads_to = np.empty(len(first), np.int64)
-        self.leads_to[self.by_byte] = np.cumsum(lengths) - lengths
+        # How far a row of the run is from the row that its byte leads to.
+        self.shift = np.empty(len(first), np.int32)
+        self.shift[self.by_byte] = np.cumsum(lengths) - lengths - self.start[self.by_byte]
         # Rows that begin with the same string, and its earliest document.
         strings = strings[rows]
         changes = np.r_[True, strings[1:] != strings[:-1]]
@@ -87,7 +88,7 @@ class RunIndex:
     def _nearest(self, byte, run, ahead, length):
         """Run, row and remaining match after moving to a run of ``byte``;
         ``ahead`` is the text behind that byte."""
-        place = np.searchsorted(self.places, byte * len(self.byte) + run)
+        place = np.searchsorted(self.places, byte.astype(np.int64) * len(self.byte) + run)
         above = self.by_byte[np.maximum(place - 1, 0)]
         below = self.by_byte[np.minimum(place, len(self.byte) - 1)]
 
@@ -106,19 +107,18 @@ class RunIndex:
         string of ``match`` bytes from there, or NOWHERE."""
         data, sizes, ends = join_texts(texts)
         ahead = windows_from(data)
-        lengths, earliest = np.zeros(len(data), np.int64), np.full(len(data), NOWHERE)
+        lengths, rows = np.zeros(len(data), np.uint8), np.zeros(len(data), np.int32)
         order = np.argsort(-sizes, kind="stable")
         active = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)))
-        row = length = np.zeros(len(texts), np.int64)
+        ends = ends[order]
+        row, length = np.zeros(len(texts), np.int32), np.zeros(len(texts), np.uint8)
         for step, n in enumerate(active.tolist(), 1):
-            at, row, length = ends[order[:n]] - step, row[:n].copy(), length[:n].copy()
-            byte = data[at].astype(np.int64)
+            at, row, length = ends[:n] - step, row[:n], length[:n]
+            byte = data[at]
             run = self.run_of[row]
             lost = np.flatnonzero(self.byte[run] != byte)
             run[lost], row[lost], length[lost] = self._nearest(byte[lost], run[lost], ahead[at[lost] + 1], length[lost])
-            row = self.leads_to[run] + row - self.start[run]
+            row += self.shift[run]
             length = np.minimum(length + 1, DEPTH)
-            lengths[at] = length
-            found = np.flatnonzero(length >= self.match)
-            earliest[at[found]] = self.earliest[self.group_of[row[found]]]
-        return lengths, earliest
+            lengths[at], rows[at] = length, row
+        return lengths, np.where(lengths >= self.match, self.earliest[self.group_of[rows]], NOWHERE)
