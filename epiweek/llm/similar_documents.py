@@ -162,13 +162,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = connected_components(candidates.toDF("a", "b"))
     groups = groups.union(groups.select("root", "root").distinct())
 
-    # A group is compared in blocks of bounded size, every block with each.
+    # A group is compared in blocks of bounded size.  Similar sets differ little
+    # in size, so a document only meets the blocks whose sizes are near its own.
     order = Window.partitionBy("root").orderBy("n", "id")
     sized = groups.join(firsts.select("id", "n"), "id")
     at = F.floor((F.row_number().over(order) - 1) / BLOCK_DOCS) + F.floor(F.sum("n").over(order) / BLOCK_SHINGLES)
     blocks = sized.withColumn("block", at.cast("long"))
-    used = blocks.groupBy("root").agg(F.collect_set("block").alias("blocks"))
-    blocks = written(blocks.select("id", "root", "block").join(used, "root"), "blocks")
+    ranges = blocks.groupBy("root", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    used = ranges.groupBy("root").agg(F.collect_list(F.struct("block", "low", "high")).alias("ranges"))
+    near = F.filter("ranges", lambda r: (r.low * percent <= F.col("n") * 100) & (F.col("n") * percent <= r.high * 100))
+    blocks = written(blocks.join(used, "root").select("id", "root", "block", near.getField("block").alias("blocks")), "blocks")
     sets = docs.join(small_side(blocks), "id").select("id", "root", "block", "blocks", shingle_bytes(F.col("text"), words).alias("set"))
     other = F.explode("blocks").alias("other")
     sets = sets.select("id", "root", "block", "set", other).select(

@@ -61,6 +61,8 @@ def test_groups_equal_comparing_all_pairs(spark, documents, rng, monkeypatch):
         words = [f"base{size}x{j}" for j in range(size)]
         rows += [(len(rows) + k, changed(rng, words, rng.randint(0, max(1, size // 12)))) for k in range(22)]
     rows += [(1000 + i, t) for i, t in rows[3:60:4]] + [(2000, "LONG text " * 3000), (2001, "long TEXT " * 3001)]
+    # Each text is a little longer than the one before, so links cross many sizes.
+    rows += [(3000 + i, " ".join(f"grow{j}" for j in range(60 + 6 * i))) for i in range(40)]
     found = sd.similar_groups(documents(rows), words=3, percent=90).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 3, 90)
 
