@@ -35,3 +35,15 @@ def test_boilerplate_depletes_documents(spark, documents):
     kept = judge_documents(elsewhere, max_texts_per_line=8).where("kept").count()
     assert kept == 11
     assert judge_documents(documents([])).count() == 0
+
+
+def test_boilerplate_is_cut_out_of_the_text(spark, documents):
+    own = lambda i, n: " ".join(f"own{i}x{j}" for j in range(n))
+    rows = [(i, f"Home | About  us é\n\n{own(i, 25)}\nhome | about us é\n end") for i in range(6)]
+    rows += [(10, "home | About us é\n" + own(10, 17)), (11, own(11, 30) + "\n"), (12, None)]
+    judged = {r.doc_id: r for r in judge_documents(documents(rows), max_texts_per_line=6).collect()}
+    assert all(judged[i].text == f"\n{own(i, 25)}\n end" and judged[i].boilerplate_words == 10 for i in range(6))
+    assert all(judged[i].kept for i in range(6))
+    # 22 words, of which 17 are left: too few, though most of the text is its own.
+    assert judged[10].text == own(10, 17) and not judged[10].base_failed and not judged[10].kept
+    assert judged[11].text == rows[7][1] and judged[11].kept and judged[12].text is None
