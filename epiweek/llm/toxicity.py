@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiweek.llm.common import bounded_slices, cached_model
+from epiweek.llm.common import bounded_slices, cached_model, small_side
 from epiweek.llm.labelled import held_out, training_rows
 from epiweek.session import ship_package
 from epiweek.sources.tables import read_table
@@ -31,6 +31,8 @@ MAX_CACHED_WORDS = 200_000
 # many bytes each; scoring always reads every text whole.
 TRAINING_TEXTS = 8_000
 TRAINING_TEXT_BYTES = 20_000
+# Thresholds are multiples of one part in so many.
+STEPS = 40
 
 # Letters, digits and non-ASCII bytes in lower case; the rest separates words.
 TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -89,6 +91,10 @@ class TextCnn:
         self.products = [[self.embedding @ tap for tap in taps] for taps in self.taps]
         return self
 
+    def without_products(self) -> "TextCnn":
+        self.products = None
+        return self
+
     def score(self, words, starts) -> np.ndarray:
         _, top = self._pool(words, starts)
         features = np.maximum(np.concatenate([t + b for t, b in zip(top, self.bias, strict=True)], axis=1), 0)
@@ -155,40 +161,45 @@ class TextCnn:
         return self
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, langs: list, least: int = 30) -> dict:
-    """For each language the threshold with the best F1 on texts that the
-    weights have not seen; 0.5 where it has fewer than ``least`` toxic ones."""
+def calibrate(scored: DataFrame, least: int = 30) -> dict:
+    """For each language of the (lang, score, label) rows the threshold with the
+    best F1; languages with fewer than ``least`` toxic texts have none."""
+    bins = (scored.where(F.col("lang").isNotNull()).groupBy("lang", F.floor(F.col("score") * STEPS).cast("int").alias("bin"))
+            .agg(F.count("*").alias("n"), F.sum("label").alias("toxic")))
     out = {}
-    groups = np.array([str(x) for x in langs])
-    for lang in set(groups.tolist()):
-        s, y = scores[groups == lang], labels[groups == lang]
-        if y.sum() < least:
-            continue
-        grid = np.linspace(0.1, 0.9, 33)
-        f1 = [2 * y[s >= t].sum() / max(1, (s >= t).sum() + y.sum()) for t in grid]
-        best = np.flatnonzero(np.isclose(f1, max(f1)))
-        out[lang] = float(grid[best[np.abs(grid[best] - 0.5).argmin()]])
+    for row in (bins.groupBy("lang").agg(F.sum("toxic").alias("toxic"), F.collect_list(F.struct("bin", "n", "toxic")).alias("bins"))
+                .where(F.col("toxic") >= least).toLocalIterator()):
+        counts = np.zeros((STEPS + 1, 2), np.int64)
+        for b in row.bins:
+            counts[b.bin] = b.n, b.toxic
+        # From each step up: texts that reach it, and toxic ones among them.
+        reached, hits = counts[::-1].cumsum(axis=0)[::-1].T
+        grid = np.arange(STEPS // 10, STEPS - STEPS // 10 + 1)
+        f1 = 2 * hits[grid] / (reached[grid] + row.toxic)
+        best = grid[np.isclose(f1, f1.max())] / STEPS
+        out[row.lang] = float(best[np.abs(best - 0.5).argmin()])
     return out
 
 
 def train(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS) -> tuple[bytes, dict]:
     """Fit the classifier; returns its stored form and the thresholds by
-    language.  A fifth of the sample is kept from the weights and sets the
-    thresholds.  Without labelled texts every score is 0.5."""
+    language.  A fifth of the sample is kept from the weights; it and all
+    labelled texts beyond the sample set the thresholds, except for the
+    held-out fold.  Without labelled texts every score is 0.5."""
     rows = training_rows(docs, labels, "toxic", max_texts, TRAINING_TEXT_BYTES)
-    hasher, texts, y, langs = WordHasher(), [], [], []
-    for row in rows.orderBy("doc_id").toLocalIterator():
-        texts.append(hasher([row.text.encode()])[0].astype(np.int32))
-        y.append(row.label)
-        langs.append(row.lang)
-    y = np.array(y, np.float32)
-    learn = np.arange(len(y)) % 5 != 0
-    model = TextCnn().fit([t for t, use in zip(texts, learn, strict=True) if use], y[learn])
-    model.prepare()
-    scores = np.array([model.score(t, np.array([0]))[0] for t, use in zip(texts, learn, strict=True) if not use])
-    thresholds = calibrate(scores, y[~learn], [x for x, use in zip(langs, learn, strict=True) if not use])
-    model.products = None
-    return pickle.dumps(model), thresholds
+    hasher, texts, y, seen = WordHasher(), [], [], []
+    for i, row in enumerate(rows.orderBy("doc_id").toLocalIterator()):
+        if i % 5:
+            texts.append(hasher([row.text.encode()])[0].astype(np.int32))
+            y.append(row.label)
+            seen.append((row.doc_id,))
+    model = pickle.dumps(TextCnn().fit(texts, np.array(y, np.float32)).without_products())
+    learnt = docs.sparkSession.createDataFrame(seen, docs.select("doc_id").schema)
+    unseen = (labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
+              .join(F.broadcast(learnt), "doc_id", "left_anti").select("doc_id", F.col("toxic").cast("int").alias("label")))
+    scored = (docs.select("doc_id", "lang", "text").join(small_side(unseen), "doc_id")
+              .select("lang", "label", toxicity_score(F.col("text"), model).alias("score")))
+    return model, calibrate(scored)
 
 
 def toxicity_score(text: Column, model: bytes) -> Column:

@@ -39,6 +39,20 @@ def test_toxicity_on_held_out_texts(labelled):
     assert all(0 < t < 1 for t in thresholds.values())
 
 
+def test_thresholds_use_all_labelled_texts_outside_the_sample(labelled):
+    docs, labels = labelled
+    # 100 texts are toxic: a fifth of the sample has too few for a threshold, all unseen ones have enough.
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < 590, "en").otherwise("de"))
+    assert set(toxicity.train(docs, labels, max_texts=100)[1]) == {"en"}
+
+
+def test_threshold_has_the_best_f1(spark):
+    rows = [("en", 0.3, 0)] * 50 + [("en", 0.7, 0)] * 50 + [("en", 0.81, 1)] * 40 + [("de", 0.2, 1)] * 30 + [("de", 1.0, 1)] * 30
+    rows += [("de", 0.15, 0)] * 90 + [("fr", 0.9, 1)] * 29 + [(None, 0.9, 1)] * 40
+    found = toxicity.calibrate(spark.createDataFrame(rows, "lang string, score double, label int"))
+    assert found == {"en": 0.725, "de": 0.2}
+
+
 def test_quality_on_held_out_texts(labelled):
     docs, labels = labelled
     assert accuracy(docs, labels, quality.quality_score(docs.text, quality.train(docs, labels)), "quality", 0.3) > 0.95
