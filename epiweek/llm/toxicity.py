@@ -47,15 +47,15 @@ class WordHasher:
         self.half = BUCKETS // 2
 
     def __call__(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All bucket numbers end to end (words, 2), each text with two paddings at its
-        end (so that none is empty), and the start of each text."""
+        """All bucket numbers end to end (words, 2), each text with paddings at its end
+        for the widest filter (so that even an empty text fills it), and the start of each text."""
         if len(self.cache) > MAX_CACHED_WORDS:
             self.cache.clear()
         cut = [t.translate(TO_WORDS).split() if t else [] for t in texts]
         for w in set().union(*cut).difference(self.cache):
             stem = self.half + zlib.crc32(w[:STEM_BYTES]) % self.half
             self.cache[w] = (1 + zlib.crc32(w) % (self.half - 1)) * BUCKETS + stem
-        find, pad = self.cache.__getitem__, max(WIDTHS) - 1
+        find, pad = self.cache.__getitem__, max(WIDTHS)
         sizes = np.array([len(words) + pad for words in cut])
         starts = np.cumsum(sizes) - sizes
         flat = np.zeros(sizes.sum(), np.int64)
@@ -76,7 +76,12 @@ class TextCnn:
         self.products: list[list[np.ndarray]] | None = None
 
     def _pool(self, words, starts):
-        """Maximum of each filter over each text (before the rectifier)."""
+        """Maximum of each filter over each text (before the rectifier).  Windows
+        start at words only, or they would reach into the next text; an empty
+        text has one window of paddings."""
+        outside = words[:, 0] == 0
+        outside[starts] = False
+        outside = np.flatnonzero(outside)
         pooled = []
         for taps, products in zip(self.taps, self.products, strict=True):
             total = products[0][words[:, 0]]
@@ -84,6 +89,7 @@ class TextCnn:
             for j in range(1, len(taps)):
                 total[:-j] += products[j][words[j:, 0]]
                 total[:-j] += products[j][words[j:, 1]]
+            total[outside] = -np.inf
             pooled.append(total)
         return pooled, [np.maximum.reduceat(p, starts) for p in pooled]
 

@@ -39,6 +39,16 @@ def test_toxicity_on_held_out_texts(labelled):
     assert all(0 < t < 1 for t in thresholds.values())
 
 
+def test_toxicity_of_a_text_does_not_depend_on_its_neighbours():
+    model, hasher = toxicity.TextCnn(), toxicity.WordHasher()
+    model.embedding *= 100  # so that single words move the score
+    model.prepare()
+    texts = [b"", b"one", b"", b"two words", b"one", b"grumblex again and again", b"two words", b""]
+    alone = [model.score(*hasher([t]))[0] for t in texts]
+    assert model.score(*hasher(texts)) == pytest.approx(alone, abs=1e-5)
+    assert len({round(x, 4) for x in alone}) == 4
+
+
 def test_thresholds_use_all_labelled_texts_outside_the_sample(labelled):
     docs, labels = labelled
     # 100 texts are toxic: a fifth of the sample has too few for a threshold, all unseen ones have enough.
