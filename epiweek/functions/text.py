@@ -67,15 +67,23 @@ def code_from_path(path: str | Column) -> Column:
     return first_match(path, "(?U)table(\\d+)")
 
 
+def is_count(cell: str | Column) -> Column:
+    """Whether a cell is an optionally signed ASCII integer once stripped."""
+    return F.coalesce(strip(cell).rlike("^[+-]?[0-9]+\\z"), F.lit(False))
+
+
+def exact_count(cell: str | Column) -> Column:
+    """A count cell as bigint, or null when it is no integer."""
+    return F.when(is_count(cell), strip(cell).try_cast("bigint"))
+
+
 def lenient_count(cell: str | Column) -> Column:
     """A count cell as bigint: a signed ASCII integer once stripped, else 0.
 
     Not-reported markers ('-', 'N', 'U'), empty cells, decimals and
     comma-grouped numbers all become 0.
     """
-    s = strip(cell)
-    return F.coalesce(F.when(s.rlike("^[+-]?[0-9]+\\z"), s.try_cast("bigint")),
-                      F.lit(0).cast("bigint"))
+    return F.coalesce(exact_count(cell), F.lit(0).cast("bigint"))
 
 
 # Full English month names, in calendar order, as report headers print them.

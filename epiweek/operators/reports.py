@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from epiweek.functions.dates import utc_date
 from epiweek.operators.plan_utils import keep_where, spread_rows
-from epiweek.functions.text import (code_from_path, decode_latin1, lenient_count,
-                                    split_lines, strip, week_ending_date)
+from epiweek.functions.text import (code_from_path, decode_latin1, exact_count, is_count,
+                                    lenient_count, split_lines, strip, week_ending_date)
 
-# Subtotal lines of a report (the national lines, then the nine census
-# divisions); dropping them keeps area sums from double counting.
+# National and census-division subtotals of a report, as it prints them;
+# dropping them keeps area sums from double counting.
 SUBTOTAL_LABELS = [
     "U.S. Residents, excluding U.S. Territories",
     "New England",
@@ -107,7 +107,7 @@ def _line_records(keep_subtotals: bool) -> Column:
 def _valid_lines(scanned: DataFrame, keep_subtotals: bool) -> DataFrame:
     c = _checked(scanned)
     records = F.when(F.col("reason").isNull(), _line_records(keep_subtotals))
-    return c.select("file_id", "job_id", "Disease", "Date", "fetched_at",
+    return c.select("file_id", "job_id", "path", "Disease", "Date", "fetched_at",
                     F.explode(records).alias("r"))
 
 
@@ -126,15 +126,48 @@ def report_rows(scanned: DataFrame) -> DataFrame:
 def parse_reports(scanned: DataFrame) -> DataFrame:
     """Typed rows of every valid report: one per kept data line.
 
-    Columns: file_id, job_id, fetched_at, line_no, Disease, Region,
+    Columns: file_id, job_id, path, fetched_at, line_no, Disease, Region,
     Current_Week_Occurrence_Count, Date.  A bad file yields no rows and
     never fails the run.
     """
     return _valid_lines(scanned, False).select(
-        "file_id", "job_id", "fetched_at", "r.line_no", "Disease", "r.Region",
+        "file_id", "job_id", "path", "fetched_at", "r.line_no", "Disease", "r.Region",
         lenient_count(F.col("r.cell")).alias("Current_Week_Occurrence_Count"), "Date")
 
 
+def reported_counts(scanned: DataFrame) -> DataFrame:
+    """The parsed rows whose count field is an integer.
+
+    Markers for missing reports ('-', 'U') and grouped numbers report nothing,
+    while ``parse_reports`` reads them as 0.
+    """
+    rows = _valid_lines(scanned, False).select(
+        "file_id", "fetched_at", "r.line_no", "Disease", "r.Region",
+        exact_count(F.col("r.cell")).alias("Current_Week_Occurrence_Count"), "Date")
+    return rows.filter(F.col("Current_Week_Occurrence_Count").isNotNull())
+
+
+def report_total_audit(scanned: DataFrame) -> DataFrame:
+    """Each valid file's parsed counts beside the total that it prints.
+
+    All figures of a file come from its own array of lines, so the bodies are
+    read once and nothing is shuffled.  ``printed_total`` is null when no line
+    is headed 'Total' or its count is no integer.
+    """
+    c = keep_where(_checked(scanned), F.col("reason").isNull())
+    cells = F.transform(_line_records(False), lambda r: r["cell"])
+    tail = F.slice("lines", FIRST_DATA_LINE + 1,
+                   F.greatest(F.size("lines") - FIRST_DATA_LINE, F.lit(0)))
+    fields = F.transform(tail, lambda line: F.split(line, "\t", -1))
+    total = F.get(F.filter(fields, lambda f: strip(F.get(f, 0)) == "Total"), 0)
+    rows = c.select(
+        "file_id", "Disease", "Date",
+        F.aggregate(cells, F.lit(0).cast("bigint"), lambda n, x: n + lenient_count(x)).alias("parsed_total"),
+        F.size(F.filter(cells, lambda x: ~is_count(x))).cast("bigint").alias("n_unread"),
+        exact_count(F.replace(F.get(total, 1), F.lit(","), F.lit(""))).alias("printed_total"))
+    return rows.withColumn("difference", F.col("printed_total") - F.col("parsed_total"))
+
+
 def report_disease_names(scanned: DataFrame) -> DataFrame:
     """Disease name printed on line 4 (text before ';', stripped) per file
     with at least 5 lines, beside the code from the file name."""
@@ -179,20 +212,22 @@ def report_manifest(spark, codes: list[int] | None = None,
                     as_of: dt.date | str | Column | None = None) -> DataFrame:
     """Expected report files: code x year x week with their file names.
 
-    A year other than as_of's has weeks 1-52; as_of's own year has weeks 1 to
-    its ISO week minus one (none in ISO week 1).  File names follow
+    A year before as_of's has weeks 1-52; as_of's own year has weeks 1 to its
+    ISO week minus one (none in ISO week 1); later years have none.  Codes and
+    years given twice count once.  File names follow
     ``<year>_week<ww>_table<code>.txt`` with two-digit minimums.
     """
-    codes = codes or PRODUCTION_CODES
-    years = years or [2023, 2024]
+    codes = sorted(set(PRODUCTION_CODES if codes is None else codes))
+    years = sorted(set([2023, 2024] if years is None else years))
     if as_of is None:
         as_of = F.current_date()
     elif not isinstance(as_of, Column):
         as_of = F.to_date(F.lit(str(as_of)))
     grid = (spark.createDataFrame([(int(c),) for c in codes], "code bigint")
-            .select("code", F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year"))
+            .select("code", F.explode(F.array(*[F.lit(int(y)) for y in years]).cast("array<int>")).alias("year"))
             .select("code", "year", F.explode(F.sequence(F.lit(1), F.lit(52))).alias("week")))
-    last_week = F.when(F.col("year") == F.year(as_of), F.weekofyear(as_of) - 1).otherwise(52)
+    last_week = (F.when(F.col("year") < F.year(as_of), 52)
+                 .when(F.col("year") == F.year(as_of), F.weekofyear(as_of) - 1).otherwise(0))
     return (grid.filter(F.col("week") <= last_week)
             .select("code", "year", F.col("week").cast("int").alias("week"),
                     F.format_string("%d_week%02d_table%02d.txt", "year", "week", "code")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from epiweek.operators.plan_utils import bounded_broadcast
 
 from epiweek.functions.dates import as_date, months_before
+from epiweek.functions.text import strip
 
 COUNT = "Current_Week_Occurrence_Count"
 
@@ -110,6 +111,23 @@ def national_series_gaps(occurrences: DataFrame) -> DataFrame:
     return grid.join(dates, ["Disease", "Date"], "left_anti")
 
 
+def clean_history(occurrences: DataFrame) -> DataFrame:
+    """One row per disease, area and week.
+
+    Areas that differ in case or outer white space are one; it is spelled as
+    most rows spell it, ties to the first spelling.  The largest count stays,
+    because the history holds 0 for cells that were unreadable.  ``n_rows``
+    and ``n_counts`` tell how many rows and distinct counts there were.
+    """
+    rows = occurrences.withColumn("Region", strip("Region")).withColumn("area", F.lower("Region"))
+    spellings = rows.groupBy("area", "Region").agg((-F.count(F.lit(1))).alias("rank"))
+    usual = spellings.groupBy("area").agg(F.min_by("Region", F.struct("rank", "Region")).alias("Region"))
+    weeks = rows.groupBy("Disease", "area", "Date").agg(
+        F.max(COUNT).alias(COUNT), F.count(F.lit(1)).alias("n_rows"),
+        F.size(F.collect_set(COUNT)).cast("bigint").alias("n_counts"))
+    return weeks.join(bounded_broadcast(usual), "area").select("Disease", "Region", "Date", COUNT, "n_rows", "n_counts")
+
+
 def staging_duplicate_keys(occurrences: DataFrame) -> DataFrame:
     """Keys with more than one staging row and how their counts disagree."""
     return (occurrences.groupBy("Disease", "Region", "Date")

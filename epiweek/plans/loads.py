@@ -10,11 +10,13 @@ from pyspark.sql.types import StringType, StructField
 
 from epiweek.operators import loads as L
 from epiweek.operators import reports as R
+from epiweek.operators import revisions as V
 from epiweek.operators import series as S
 from epiweek.operators.plan_utils import bounded_broadcast
 from epiweek.plans.common import LayeredTable, table, warehouse_for
-from epiweek.schemas import DISEASE_DIC, MODEL_RUNS, OCCURRENCES
-from epiweek.sources.warehouse import Warehouse
+from epiweek.schemas import DISEASE_DIC, MERGED_HISTORY, MODEL_RUNS, OCCURRENCES
+from epiweek.sources.report_folders import read_report_folders
+from epiweek.sources.warehouse import Snapshots, Warehouse
 
 BATCH_COLUMNS = ["Disease", "Region", "Current_Week_Occurrence_Count", "Date"]
 
@@ -34,11 +36,55 @@ DEFAULT_SEEDS = [
 
 
 def staging_table(history: DataFrame, wh: Warehouse) -> LayeredTable:
-    """The staging history: stored rows plus rows appended by loads."""
-    return LayeredTable(history, wh, "staging", OCCURRENCES,
+    """The staging history: stored rows plus rows appended by loads.
+
+    Once revisions were merged, the merged history takes the place of both,
+    and later loads append to it."""
+    merged = Snapshots(wh, "merged_history")
+    version = merged.version()
+    return LayeredTable(merged.read() if version else history, wh,
+                        f"staging_after_{version}" if version else "staging", OCCURRENCES,
                         extra=[StructField("job_id", StringType(), True)])
 
 
+def apply_revisions(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge the latest reported counts into the staging history.
+
+    Afterwards the staging table of the warehouse holds the merged history.
+    Merged rows keep the place that their count comes from, so reports can be
+    merged in any order or again, and an older one never wins.
+    """
+    wh = warehouse_for(spark, "apply_revisions", warehouse)
+    staging = staging_table(table(spark, tables_dir, "occurrences"), wh)
+    columns = [f.name for f in MERGED_HISTORY.fields]
+    history = spark.createDataFrame([], MERGED_HISTORY).unionByName(
+        staging.base.select(*[c for c in columns if c in staging.base.columns]), allowMissingColumns=True).unionByName(
+        staging.appended().select(*BATCH_COLUMNS), allowMissingColumns=True)
+    reported = R.reported_counts(R.scan_reports(table(spark, tables_dir, "report_files")))
+    merged_before = history.filter(F.col("file_id").isNotNull())
+    wh.overwrite(V.latest_counts(reported.unionByName(merged_before)), "latest_counts")
+    merged = V.merge_counts(history, wh.read("latest_counts"))
+    return Snapshots(wh, "merged_history").replace(merged).select(*BATCH_COLUMNS, "file_id")
+
+
+def parse_job_folders(spark: SparkSession, landing: str, job_id: str | None = None,
+                      warehouse: str | None = None) -> DataFrame:
+    """Parse the raw report files below ``landing`` (one folder per download
+    job) and write one Parquet batch per job.
+
+    A job without rows writes no batch, and a bad file yields no rows.
+    Choosing a job without report files is an error.
+    """
+    wh = warehouse_for(spark, "parse_job_folders", warehouse)
+    parsed = R.parse_reports(R.scan_reports(read_report_folders(spark, landing, job_id)))
+    rows = parsed.select("job_id", R.file_name("path").alias("file_name"), "line_no", *BATCH_COLUMNS)
+    wh.overwrite(rows, "job_batches", partition_by=["job_id"])
+    batches = wh.read("job_batches", rows.schema)
+    if job_id is not None:
+        batches = batches.filter(F.col("job_id") == job_id)
+    return batches.select("job_id", "file_name", "line_no", *BATCH_COLUMNS)
+
+
 def load_batches(batches: DataFrame, positions: DataFrame, staging: LayeredTable,
                  wh: Warehouse) -> DataFrame:
     """Insert-only load of parsed batches, earliest job first.

@@ -26,6 +26,8 @@ from epiweek.schemas import MODEL_STATES, ORDER_COLS
 from epiweek.sources.warehouse import Warehouse
 
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 5, 23, 0, tzinfo=dt.timezone.utc)
+# Run time that forecasts of stored models are stamped with by default.
+FORECAST_RUN_TS = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_TOKEN = "00000000-0000-4000-8000-000000000000"
 REGIONAL_ORDERS = (1, 1, 1, 1, 1, 1, 52)
 RECENT_ORDERS = (1, 1, 0, 1, 1, 1, 52)
@@ -312,18 +314,19 @@ def read_tuning_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RG.read_tuning_results(RG.artifact_keys(arts), arts)
 
 
-def attach_params(spark: SparkSession, tables_dir: str,
-                  tuning_dir: str | None = None) -> DataFrame:
+def attach_params(spark: SparkSession, tables_dir: str, tuning_dir: str | None = None,
+                  history: DataFrame | None = None) -> DataFrame:
     """National series rows of diseases with a complete tuning result.
 
     Tuning results come from the stored artifacts, or from the documents a
-    tuning run wrote under ``tuning_dir``.
+    tuning run wrote under ``tuning_dir``; the series from the stored
+    occurrences, or from a newer ``history``.
     """
     tuned = (RG.read_tuning_folder(spark, tuning_dir) if tuning_dir
              else read_tuning_results(spark, tables_dir))
     complete = tuned.filter(F.greatest(*[F.col(c).isNull() for c in ORDER_COLS]) == F.lit(False))
     orders = complete.select(F.col("disease_code").alias("Disease"), *ORDER_COLS)
-    totals = S.weekly_totals(table(spark, tables_dir, "occurrences"))
+    totals = S.weekly_totals(table(spark, tables_dir, "occurrences") if history is None else history)
     return totals.join(bounded_broadcast(orders), "Disease", "inner").select(
         "Disease", "Date", "Total_Occurrences", *ORDER_COLS)
 
@@ -338,7 +341,8 @@ def run_id_of(run_ts: dt.datetime, token: str) -> str:
 
 
 def train_models(spark: SparkSession, tables_dir: str, run_ts: dt.datetime, token: str,
-                 wh: Warehouse, months: int = 3, tuning_dir: str | None = None) -> DataFrame:
+                 wh: Warehouse, months: int = 3, tuning_dir: str | None = None,
+                 history: DataFrame | None = None) -> DataFrame:
     """Fit each tuned national series on all but its last ``months`` months,
     score the holdout and register the model.
 
@@ -347,7 +351,7 @@ def train_models(spark: SparkSession, tables_dir: str, run_ts: dt.datetime, toke
     ``model_runs`` rows, so a reader of the registry never sees a model
     whose state is missing.
     """
-    series = attach_params(spark, tables_dir, tuning_dir).withColumnRenamed(
+    series = attach_params(spark, tables_dir, tuning_dir, history).withColumnRenamed(
         "Total_Occurrences", "value")
     labelled = S.holdout_split(series, months, "train")
     packed = pack_parts(labelled, NATIONAL, {"train": ["train"], "actual": ["holdout"],
@@ -499,7 +503,7 @@ def continue_series(state, h: int) -> list[float]:
     return y[len(y) - h:].tolist()
 
 
-def predict_latest(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+def predict_latest(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = FORECAST_RUN_TS,
                    token: str = DEFAULT_TOKEN, h: int = 8, warehouse: str | None = None) -> DataFrame:
     """Eight weekly forecasts per disease from its latest stored model,
     labelled from the model's last training date.  Nothing is trained; a

@@ -72,6 +72,23 @@ def replayed_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.replayed_reports(_files(spark, tables_dir))
 
 
+def report_total_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed counts of every valid report beside the total printed in it."""
+    return R.report_total_audit(R.scan_reports(_files(spark, tables_dir)))
+
+
+def _last_fetch(files: DataFrame) -> dt.date | None:
+    return files.agg(F.max(utc_date("fetched_at"))).first()[0]
+
+
+def report_manifest(spark: SparkSession, tables_dir: str, codes: list[int] | None = None,
+                    years: list[int] | None = None,
+                    as_of: str | dt.date | None = None) -> DataFrame:
+    """Weekly report files expected up to ``as_of``, by default the UTC date
+    of the latest fetch."""
+    return R.report_manifest(spark, codes, years, as_of or _last_fetch(_files(spark, tables_dir)))
+
+
 def missing_reports(spark: SparkSession, tables_dir: str, codes: list[int] | None = None,
                     years: list[int] | None = None,
                     as_of: str | dt.date | None = None) -> DataFrame:
@@ -81,9 +98,7 @@ def missing_reports(spark: SparkSession, tables_dir: str, codes: list[int] | Non
     asks what should have landed by the last download.
     """
     files = _files(spark, tables_dir)
-    if as_of is None:
-        as_of = files.agg(F.max(utc_date("fetched_at"))).first()[0]
-    manifest = R.report_manifest(spark, codes, years, as_of)
+    manifest = R.report_manifest(spark, codes, years, as_of or _last_fetch(files))
     return R.missing_reports(manifest, files)
 
 
@@ -125,7 +140,7 @@ SELECT regexp_extract(path, '[^/]*$') AS file_name, count(DISTINCT job_id) AS n_
 FROM report_files GROUP BY 1 HAVING count(DISTINCT job_id) > 1
 """
 
-MISSING_REPORTS_SQL = """
+REPORT_MANIFEST_SQL = """
 WITH a AS (SELECT CAST(max(fetched_at AT TIME ZONE 'UTC') AS DATE) AS as_of FROM report_files),
      m AS (SELECT c.code, y.year, CAST(w.week AS INTEGER) AS week
            FROM (VALUES (250), (350), (354), (370), (392), (550), (560), (1122), (1130), (1140))
@@ -133,11 +148,14 @@ WITH a AS (SELECT CAST(max(fetched_at AT TIME ZONE 'UTC') AS DATE) AS as_of FROM
                 (VALUES (2023), (2024)) AS y(year),
                 range(1, 53) AS w(week), a
            WHERE w.week <= CASE WHEN y.year = year(a.as_of) THEN weekofyear(a.as_of) - 1
-                                ELSE 52 END),
-     f AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS file_name FROM report_files
-           WHERE contains(path, '/'))
+                                WHEN y.year < year(a.as_of) THEN 52 ELSE 0 END)
 SELECT CAST(code AS BIGINT) AS code, CAST(year AS INTEGER) AS year, week,
        printf('%d_week%02d_table%02d.txt', year, week, code) AS file_name
 FROM m
-WHERE printf('%d_week%02d_table%02d.txt', year, week, code) NOT IN (SELECT file_name FROM f)
+"""
+
+MISSING_REPORTS_SQL = f"""
+SELECT * FROM ({REPORT_MANIFEST_SQL})
+WHERE file_name NOT IN (SELECT regexp_extract(path, '[^/]*$') FROM report_files
+                        WHERE contains(path, '/'))
 """

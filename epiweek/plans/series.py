@@ -12,6 +12,7 @@ from epiweek.operators import series as S
 from epiweek.operators.plan_utils import bounded_broadcast
 from epiweek.plans.common import table, warehouse_for
 from epiweek.schemas import NATIONAL_SERIES, SERIES_CSV
+from epiweek.sources.warehouse import Warehouse
 
 WEEKLY_TOTALS_VIEW = "weekly_totals"
 
@@ -41,13 +42,19 @@ def weekly_totals(spark: SparkSession, tables_dir: str, codes: list[str] | None
 def export_national_series(spark: SparkSession, tables_dir: str,
                            codes: list[str] | None = None,
                            warehouse: str | None = None) -> DataFrame:
-    """Write one headed CSV folder per disease and read the export back typed.
+    """Write one headed CSV folder per disease and read the export back typed."""
+    wh = warehouse_for(spark, "export_national_series", warehouse)
+    return export_series(national_series(spark, tables_dir, codes), wh)
+
+
+def export_series(totals: DataFrame, wh: Warehouse) -> DataFrame:
+    """Write national series as one headed CSV folder per disease below
+    ``training_data`` and read them back.
 
     The export is partitioned by Disease with dynamic partition overwrite,
     so a new export of some codes replaces only those codes' folders.
     """
-    wh = warehouse_for(spark, "export_national_series", warehouse)
-    totals = national_series(spark, tables_dir, codes)
+    spark = totals.sparkSession
     out = (totals.repartition("Disease").sortWithinPartitions("Disease", "Date")
            .select("Disease", F.date_format("Date", "yyyy-MM-dd").alias("Date"),
                    "Total_Occurrences"))

@@ -18,6 +18,11 @@ OCCURRENCES = _s(("Disease", StringType(), False), ("Region", StringType(), Fals
                  ("Current_Week_Occurrence_Count", LongType(), False),
                  ("Date", DateType(), False))
 
+# The staging history after revisions were merged into it.
+MERGED_HISTORY = _s(*[(f.name, f.dataType, f.nullable) for f in OCCURRENCES.fields],
+                    ("file_id", LongType(), True), ("line_no", IntegerType(), True),
+                    ("fetched_at", TimestampType(), True))
+
 OCCURRENCE_BATCHES = _s(*[(f.name, f.dataType, f.nullable) for f in OCCURRENCES.fields],
                         ("job_id", StringType(), False))
 

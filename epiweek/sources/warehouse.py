@@ -22,6 +22,34 @@ def cluster_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
+class Snapshots:
+    """A table that jobs replace as a whole, also while they read it.
+
+    Each replacement is a new folder ``v=<n>``; readers take the newest one
+    that was written completely, so a failed job leaves the table as it was.
+    """
+
+    def __init__(self, wh: Warehouse, name: str):
+        self.wh, self.name = wh, name
+
+    def version(self) -> int:
+        """Number of the newest complete snapshot, 0 when there is none."""
+        if not self.wh.exists(self.name):
+            return 0
+        folders = [f for f in self.wh.folders(self.name) if self.wh.exists(f"{self.name}/{f}/_SUCCESS")]
+        return max((int(f.removeprefix("v=")) for f in folders), default=0)
+
+    def read(self) -> DataFrame:
+        return self.wh.read(f"{self.name}/v={self.version()}")
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write the next snapshot.  An incomplete one keeps its number."""
+        taken = self.wh.folders(self.name) if self.wh.exists(self.name) else []
+        number = 1 + max((int(f.removeprefix("v=")) for f in taken), default=0)
+        df.write.parquet(self.wh.path(f"{self.name}/v={number}"))
+        return self.read()
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -37,6 +65,12 @@ class Warehouse:
         fs = p.getFileSystem(jsc.hadoopConfiguration())
         return fs.exists(p)
 
+    def folders(self, name: str) -> list[str]:
+        """Names of the folders below a table's path."""
+        jvm, jsc = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc
+        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return [s.getPath().getName() for s in p.getFileSystem(jsc.hadoopConfiguration()).listStatus(p) if s.isDirectory()]
+
     def create_if_missing(self, name: str, schema: StructType,
                           partition_by: list[str] | None = None) -> None:
         """Write an empty table with a fixed schema unless one exists."""
