@@ -10,15 +10,24 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from epiweek.session import new_run_dir
 
-# Rows a side may have and still be broadcast (ids and short spans only).
+# Rows, and elements of their arrays, that a side may have and still be
+# broadcast.  Sides hold ids, numbers and short spans only.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_ELEMENTS = 4_000_000
 
 _MODELS: dict[tuple[str, str], object] = {}
 
 
+def forget_models() -> None:
+    """Let the models of earlier operators go.  Spark keeps Python workers from
+    one job to the next; operators without a model call this first."""
+    _MODELS.clear()
+
+
 def release_memory() -> None:
     """Give memory that earlier batches and jobs have freed back to the
     system; Python workers live on and would keep it."""
@@ -65,6 +74,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else
-    unmarked, which leaves a shuffle join."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows and not
+    too many array elements, else unmarked, which leaves a shuffle join."""
+    arrays = [F.coalesce(F.size(f.name), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, ArrayType)]
+    size = df.limit(max_rows + 1).agg(F.count("*").alias("rows"), F.sum(sum(arrays, F.lit(0))).alias("elements")).first()
+    return F.broadcast(df) if size.rows <= max_rows and (size.elements or 0) <= BROADCAST_ELEMENTS else df

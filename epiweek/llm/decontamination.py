@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiweek.llm.common import bounded_slices
+from epiweek.llm.common import bounded_slices, forget_models
 from epiweek.session import ship_package
 from epiweek.sources.tables import read_table
 
@@ -156,6 +156,7 @@ def find_contamination(text: Column, automata: list[ItemAutomaton], min_share: f
 
     @F.pandas_udf(schema)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget_models()
         for batch in batches:
             texts = batch.tolist()
             rows = [_examine(t, sent.value, min_share) for a, b in bounded_slices(texts) for t in texts[a:b]]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiweek.llm.common import bounded_slices, small_side, written
+from epiweek.llm.common import bounded_slices, forget_models, small_side, written
 from epiweek.llm.hashing import BASE, INVERSE, mix, powers
 from epiweek.llm.run_index import RunIndex
 from epiweek.session import ship_package
@@ -71,6 +71,7 @@ def window_keys(text: Column) -> Column:
 
     @F.pandas_udf("array<long>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_models()
         for batch in batches:
             texts, out = batch.tolist(), []
             for a, b in bounded_slices(texts):
@@ -86,6 +87,7 @@ def shared_pieces(text: Column, shared: Column) -> Column:
 
     @F.pandas_udf("keys array<long>, starts array<long>, pieces array<binary>")
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        forget_models()
         for batch, wanted in batches:
             texts, rows = batch.tolist(), []
             for a, b in bounded_slices(texts):
@@ -153,13 +155,13 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     [a, b) of the UTF-8 text that are covered by 50-byte strings which also
     start in a document with a smaller id.
 
-    Ids are distinct integers.  Null, empty and short texts have no spans.
+    Ids are integers; a repeated row counts once.  Null, empty and short texts have no spans.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where(F.octet_length("text") >= MATCH)
     # Of equal texts all but the first are repeats from end to end.
     digests = texts.select("id", F.octet_length("text").alias("size"), F.md5("text").alias("digest"))
     equal = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("id").alias("n")).where("n > 1").drop("n")
-    copies = written(digests.join(small_side(equal), "digest").where("id > first").select("id", "size"), "copies")
+    copies = written(digests.join(small_side(equal), "digest").where("id > first").select("id", "size").distinct(), "copies")
     texts = texts.join(small_side(copies.select("id")), "id", "left_anti")
 
     keys = texts.select("id", F.explode(window_keys(F.col("text"))).alias("key"))
@@ -201,6 +203,27 @@ def keep_rest(text: Column, spans: Column) -> Column:
     return run(text.cast("binary"), spans)
 
 
+def keep_characters(text: Column, spans: Column) -> Column:
+    """As :func:`keep_rest`, as text: characters that a span cuts go whole."""
+
+    def inside(data: bytes, at: int) -> bool:
+        return at < len(data) and data[at] & 0xC0 == 0x80
+
+    def widened(data: bytes, span) -> dict[str, int]:
+        a, b = span["a"], span["b"]
+        while inside(data, a):
+            a -= 1
+        while inside(data, b):
+            b += 1
+        return {"a": a, "b": b}
+
+    @F.pandas_udf("string")
+    def run(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([without_spans(t, [widened(t, x) for x in s]).decode() for t, s in zip(texts, spans, strict=True)], dtype=object)
+
+    return run(text.cast("binary"), spans)
+
+
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of every document that repeat an earlier one, and a digest of
     what is left."""

@@ -126,18 +126,19 @@ def revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str = "html
     digests = pages.select(F.col(id_col).alias("page_id"), F.sha1(F.coalesce(payload_col, F.lit("")).cast("binary")).alias("digest"))
     shared = (digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
               .where("refers_to > least").select("digest", "refers_to"))
-    return digests.join(small_side(shared), "digest").where("page_id < refers_to").select("page_id", "refers_to")
+    return digests.join(small_side(shared), "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
 
 
 def archive_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html") -> DataFrame:
-    """Bundles with a WARC record for every page; a null payload is empty.
+    """Bundles with a WARC record for every row; a null payload is empty, and
+    rows without an id are left out, as a record cannot be named without one.
 
     Repeated payloads are stored once, in the record with the largest id,
     which the others revisit.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                         F.coalesce(payload_col, F.lit("")).cast("binary").alias("payload"))
-    rows = rows.join(small_side(revisits(pages, id_col, payload_col)), "page_id", "left")
+    rows = rows.where("page_id IS NOT NULL").join(small_side(revisits(pages, id_col, payload_col)), "page_id", "left")
     schema = pa.schema([("bundle", pa.string()), ("archive", pa.binary()), ("records", pa.list_(pa.struct(
         [("record_id", pa.int64()), ("frame", pa.int32()), ("offset", pa.int64())])))])
 

@@ -24,3 +24,23 @@ def test_stages(spark, documents, tmp_path, rng):
     assert all(r.exact for r in out.values())
     assert passage not in out[6].text and len(out[6].text) >= 40
     assert {i: out[i].text for i, _ in clean} == dict(clean)
+
+
+def test_cutting_keeps_odd_characters_and_columns(spark, documents, rng):
+    passage = "".join(rng.choice("aeioustr é") for _ in range(80))
+    rows = [(1, passage), (2, "a\ufffd " + passage), (2, "a\ufffd " + passage), (3, passage), (4, None), (5, "")]
+    docs = documents(rows).withColumnsRenamed({"id": "spans", "count": "a"})
+    out = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert out.columns == docs.columns
+    assert sorted((r.doc_id, r.text, r.spans, r.a) for r in out.collect() if r.doc_id < 4) == [
+        (1, passage, "x", 1), (2, "a\ufffd ", "x", 1), (2, "a\ufffd ", "x", 1)]
+    assert out.where("doc_id > 3").count() == 2
+
+
+def test_empty_tables_pass(spark, documents, tmp_path):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    documents([]).drop("id", "count").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

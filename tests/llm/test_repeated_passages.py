@@ -2,8 +2,9 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from epiweek.llm.repeated_passages import MATCH, find_repeats, repeated_parts, without_spans
+from epiweek.llm.repeated_passages import MATCH, find_repeats, keep_characters, repeated_parts, without_spans
 
 
 def brute_force(rows):
@@ -53,6 +54,18 @@ def test_a_key_may_span_batches(rng, rows_a_batch):
     assert covered == {i: {j for a, b in spans for j in range(a, b)} for i, spans in expected.items()}
 
 
+def test_repeated_rows_count_once(spark, documents):
+    text = "".join(chr(97 + i * i % 26) for i in range(90))
+    rows = [(1, text), (1, text), (2, text), (2, text), (3, "x" + text), (3, "x" + text)]
+    found = sorted((r.id, [tuple(s) for s in r.spans]) for r in find_repeats(documents(rows)).collect())
+    assert found == [(2, [(0, 90)]), (3, [(1, 91)])]
+
+
+def test_cut_characters_go_whole(spark):
+    df = spark.createDataFrame([("a\ufffdé\U0001f600b", [(5, 9)]), ("éé", [(1, 3)]), ("", [])], "text string, spans array<struct<a: long, b: long>>")
+    assert [r[0] for r in df.select(keep_characters(F.col("text"), F.col("spans"))).collect()] == ["a\ufffdb", "", ""]
+
+
 def test_no_documents(documents):
     assert find_repeats(documents([])).count() == 0
 

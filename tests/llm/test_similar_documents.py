@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from epiweek.llm import similar_documents as sd
 from epiweek.llm.components import connected_components
@@ -51,7 +52,9 @@ def test_similar_sets_share_a_key(rng, percent):
         cut = rng.randint(0, differ)
         a, b = union[cut:], union[:cut] + union[differ:]
         first, second = (sd.sketch(shingle_sets([" ".join(x).encode()], 1)[0], percent) for x in (a, b))
-        assert differ == 0 or set(first[3].tolist()) & set(second[3].tolist())
+        # Every document may leave out its greatest keys: an order that both share.
+        left = [{k for keys, spare in zip(s[3], s[4], strict=True) for k in sorted(keys.tolist())[:len(keys) - spare]} for s in (first, second)]
+        assert differ == 0 or left[0] & left[1]
 
 
 def test_groups_equal_comparing_all_pairs(spark, documents, rng, monkeypatch):
@@ -67,6 +70,26 @@ def test_groups_equal_comparing_all_pairs(spark, documents, rng, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 3, 90)
 
 
+def test_a_common_passage_brings_no_texts_together(spark, documents, rng):
+    passage = " ".join(f"common{i}" for i in range(40))
+    text = lambda: " ".join(f"w{rng.random()}" for _ in range(rng.randint(50, 60)))
+    rows = [(i, f"{text()} {passage} {text()}") for i in range(2000)]
+    rows += [(3000 + i, rows[i][1] + " end") for i in range(0, 60, 2)]
+    docs = documents(rows).select(F.col("doc_id").alias("id"), sd.sketches(F.col("text"), 5, 80).alias("s")).select("id", "s.*")
+    groups = connected_components(sd.candidates(docs))
+    sizes = [r["count"] for r in groups.groupBy("root").count().collect()]
+    assert len(sizes) >= 30 and sum(sizes) < 100  # of 2030 texts
+    found = {r.doc_id: r.component_id for r in sd.similar_groups(documents(rows)).collect()}
+    assert found == {i: i for i, _ in rows[:2000]} | {3000 + i: i for i in range(0, 60, 2)}
+
+
+def test_repeated_rows_are_returned_as_often(spark, documents, rng):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (1, text), (2, text), (2, text), (3, text + " end"), (3, text + " end"), (4, None), (4, None)]
+    found = sorted((r.doc_id, r.component_id) for r in sd.similar_groups(documents(rows)).collect())
+    assert found == [(1, 1), (1, 1), (2, 1), (2, 1), (3, 1), (3, 1), (4, 4), (4, 4)]
+
+
 def test_no_documents(spark, documents):
     assert sd.similar_groups(documents([])).count() == 0
 

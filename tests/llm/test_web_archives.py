@@ -24,6 +24,13 @@ def test_pages_survive_the_archive(spark, monkeypatch):
     assert wa.read_archives(wa.archive_pages(df.limit(0))).count() == 0
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    pages = [(1, "a", "x"), (1, "a", "x"), (2, "b", "x"), (3, "c", "y"), (3, "c", "y"), (None, "d", "x")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = sorted((r.page_id, r.record_type, r.refers_to) for r in wa.read_archives(wa.archive_pages(df)).collect())
+    assert rows == [(1, "revisit", 2), (1, "revisit", 2), (2, "response", None), (3, "response", None), (3, "response", None)]
+
+
 def test_index_finds_single_records(monkeypatch):
     monkeypatch.setattr(wa, "FRAME_BYTES", 1000)
     writer = wa.BundleWriter()
