@@ -4,6 +4,9 @@ The stages run in order, each over what the one before kept: toxic documents
 go, one document of each group of near copies stays, passages that an earlier
 document has are cut out, documents with benchmark passages go, and the rest
 is encoded into token ids.
+
+Null and empty texts pass all stages.  A row that is repeated has the fate of
+the first.  Extra columns stay up to the encoding, whatever their names.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from epiweek.llm.common import small_side, written
 from epiweek.llm.decontamination import build_automata, find_contamination
-from epiweek.llm.repeated_passages import find_repeats, keep_rest
+from epiweek.llm.repeated_passages import find_repeats, keep_characters
 from epiweek.llm.sentence_pieces import default_model, encode_documents
 from epiweek.llm.similar_documents import similar_groups
 from epiweek.llm.toxicity import is_toxic, toxicity_score, train
@@ -40,20 +43,18 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what an earlier document has; documents left without text go.
 
-    Bytes at the edges of a cut that no longer form a character are dropped,
-    and ``n_chars`` follows the text."""
+    A character that a cut goes through is dropped, and ``n_chars`` follows
+    the text."""
     ship_package(spark)
-    spans = find_repeats(docs).withColumnRenamed("id", "doc_id")
-    rows = docs.join(small_side(spans), "doc_id", "left")
-    rest = F.when(F.col("spans").isNull(), F.col("text")).otherwise(as_text(keep_rest(F.coalesce("text", F.lit("")), F.coalesce(
-        "spans", F.array().cast("array<struct<a: long, b: long>>")))))
-    rows = rows.withColumn("text", rest).withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return rows.where(F.col("spans").isNull() | (F.trim("text") != "")).select(docs.columns)
-
-
-def as_text(data):
-    """Binary as text, without bytes that are not valid UTF-8."""
-    return F.replace(F.make_valid_utf8(data.cast("string")), F.lit("�"), F.lit(""))
+    found = small_side(find_repeats(docs)).alias("found")
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).join(found, F.col("doc.doc_id") == F.col("found.id"), "left")
+    none = F.array().cast("array<struct<a: long, b: long>>")
+    rest = keep_characters(F.coalesce("doc.text", F.lit("")), F.coalesce("found.spans", none))
+    rows = rows.select("doc", F.col("found.id").isNotNull().alias("cut"), rest.alias("rest"))
+    changed = {"text": F.col("rest"), "n_chars": F.length("rest")}
+    columns = [F.when(F.col("cut"), changed[c]).otherwise(F.col("doc")[c]).alias(c) if c in changed else F.col("doc")[c].alias(c)
+               for c in docs.columns]
+    return rows.where(~F.col("cut") | (F.trim("rest") != "")).select(columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
