@@ -8,10 +8,11 @@ import hashlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from epiweek.llm.hashing import forget_powers
 from epiweek.session import new_run_dir
 
 # Rows, and elements of their arrays, that a side may have and still be
@@ -26,6 +27,7 @@ def forget_models() -> None:
     """Let the models of earlier operators go.  Spark keeps Python workers from
     one job to the next; operators without a model call this first."""
     _MODELS.clear()
+    forget_powers()
 
 
 def release_memory() -> None:
@@ -36,7 +38,7 @@ def release_memory() -> None:
         trim(0)
 
 
-def bounded_slices(texts, max_size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def bounded_slices(texts, max_size: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Ranges [a, b) of ``texts`` that hold about ``max_size`` characters or
     one text, so that working arrays stay small whatever the batch size."""
     release_memory()
@@ -57,8 +59,8 @@ def cached_model(kind: str, data: bytes, build: Callable[[bytes], object]):
     Spark keeps workers from one job to the next, so models of other
     operators (the first word of ``kind`` names them) are let go."""
     key = (kind, hashlib.sha256(data).hexdigest())
-    for other in [k for k in _MODELS if k[0].split()[0] != kind.split()[0]]:
-        del _MODELS[other]
+    if any(k[0].split()[0] != kind.split()[0] for k in _MODELS) or not _MODELS:
+        forget_models()
     if key not in _MODELS:
         _MODELS[key] = build(data)
     return _MODELS[key]
@@ -73,6 +75,25 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that one operator writes and reads back, and can remove once
+    nothing needs them any more."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root, self.paths = spark, new_run_dir(spark, name), {}
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        path = self.paths[name] = f"{self.root}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        jvm, jsc = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+            path.getFileSystem(jsc.hadoopConfiguration()).delete(path, True)
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows and not
     too many array elements, else unmarked, which leaves a shuffle join."""

@@ -21,6 +21,11 @@ def powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def forget_powers() -> None:
+    """Let the powers go that long texts have left behind."""
+    _POWERS.clear()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit numbers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

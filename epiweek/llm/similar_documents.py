@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiweek.llm.common import bounded_slices, forget_models, small_side, written
+from epiweek.llm.common import Scratch, bounded_slices, forget_models, small_side, written
 from epiweek.llm.components import connected_components
 from epiweek.llm.hashing import mix, shingle_sets
 from epiweek.session import ship_package
@@ -145,7 +145,7 @@ def least_linked(linked: np.ndarray) -> np.ndarray:
         root = new
 
 
-def candidates(sketched: DataFrame) -> DataFrame:
+def candidates(sketched: DataFrame, scratch: Scratch) -> DataFrame:
     """Edges (a, b) that connect all documents which might be similar.
 
     ``sketched`` has id, keys and spare.  A key is one edge for each of its
@@ -153,7 +153,8 @@ def candidates(sketched: DataFrame) -> DataFrame:
     bands = sketched.select("id", F.posexplode(F.arrays_zip("keys", "spare")).alias("band", "own"))
     keys = bands.select("id", "band", "own.spare", F.explode("own.keys").alias("key"))
     common = keys.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1")
-    shared = written(keys.join(small_side(written(common, "common-parts")), "key"), "shared-parts")
+    # Most parts have one document: both sides are too large to broadcast.
+    shared = scratch.written(keys.join(common.hint("merge"), "key"), "shared-parts")
     # The most frequent parts of a document are left out, as far as it can spare them.
     order = Window.partitionBy("id", "band").orderBy(F.desc("docs"), F.desc("key"))
     kept = shared.withColumn("place", F.row_number().over(order)).where("place > spare").select("id", "key")
@@ -193,18 +194,21 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     that is repeated is returned as often.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = written(docs.select("id", sketches(F.col("text"), words, percent).alias("s")).select("id", "s.*"), "sketches")
+    scratch = Scratch(docs.sparkSession, "similar-documents")
+    found = scratch.written(docs.select("id", sketches(F.col("text"), words, percent).alias("s")).select("id", "s.*"), "sketches")
+    sizes = scratch.written(found.select("id", "n"), "sizes")
 
     # Equal sets are one class, which its least document stands for.
     same = ["n", "set_a", "set_b"]
     classes = (found.where("n > 0").groupBy(*same).agg(F.min("id").alias("first"), F.max("id").alias("last"))
                .where("first < last").drop("last"))
     copies = written(found.select("id", *same).join(small_side(classes), same).where("id > first").select("id", "first").distinct(), "copies")
-    firsts = found.select("id", "n", "keys", "spare").join(small_side(copies.select("id")), "id", "left_anti")
+    firsts = found.select("id", "keys", "spare").join(small_side(copies.select("id")), "id", "left_anti")
 
-    groups = connected_components(candidates(firsts.select("id", "keys", "spare")))
+    groups = connected_components(candidates(firsts, scratch))
+    scratch.remove("sketches", "shared-parts")
     groups = small_side(groups.union(groups.select("root", "root").distinct()))
-    blocks = written(comparison_blocks(firsts.select("id", "n").join(groups, "id").distinct(), percent), "blocks")
+    blocks = written(comparison_blocks(sizes.join(groups, "id").distinct(), percent), "blocks")
     sets = docs.join(small_side(blocks), "id").select("id", "root", "block", "blocks", shingle_bytes(F.col("text"), words).alias("set"))
     other = F.explode("blocks").alias("other")
     sets = sets.select("id", "root", "block", "set", other).select(
@@ -220,7 +224,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     linked = connected_components(links)
     moved = copies.join(linked.withColumnRenamed("id", "first"), "first", "left").select("id", F.coalesce("root", "first").alias("root"))
     roots = linked.union(moved)
-    return (found.select("id", "n").join(roots, "id", "left")
+    return (sizes.join(roots, "id", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")))
 
 

@@ -217,9 +217,8 @@ def toxicity_score(text: Column, model: bytes) -> Column:
         cnn = cached_model("toxicity", sent.value, lambda data: pickle.loads(data).prepare())
         hasher = cached_model("toxicity words", b"", lambda _: WordHasher())
         for batch in batches:
-            texts = batch.tolist()
-            yield pd.Series(np.concatenate([cnn.score(*hasher(texts[a:b])) for a, b in bounded_slices(texts, 1 << 20)]
-                                           or [np.zeros(0)]))
+            for a, b in bounded_slices(batch):
+                yield pd.Series(cnn.score(*hasher(batch.iloc[a:b].tolist())))
 
     return run(text.cast("binary"))
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiweek.llm import similar_documents as sd
+from epiweek.llm.common import Scratch
 from epiweek.llm.components import connected_components
 from epiweek.llm.hashing import shingle_sets
 
@@ -76,7 +77,7 @@ def test_a_common_passage_brings_no_texts_together(spark, documents, rng):
     rows = [(i, f"{text()} {passage} {text()}") for i in range(2000)]
     rows += [(3000 + i, rows[i][1] + " end") for i in range(0, 60, 2)]
     docs = documents(rows).select(F.col("doc_id").alias("id"), sd.sketches(F.col("text"), 5, 80).alias("s")).select("id", "s.*")
-    groups = connected_components(sd.candidates(docs))
+    groups = connected_components(sd.candidates(docs, Scratch(spark, "test")))
     sizes = [r["count"] for r in groups.groupBy("root").count().collect()]
     assert len(sizes) >= 30 and sum(sizes) < 100  # of 2030 texts
     found = {r.doc_id: r.component_id for r in sd.similar_groups(documents(rows)).collect()}
