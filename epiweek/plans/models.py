@@ -366,7 +366,7 @@ def train_models(spark: SparkSession, tables_dir: str, run_ts: dt.datetime, toke
     result = (fitted.join(packed.select("Disease", "train", "all", "train_last", "all_last",
                                         F.size("train").alias("n_train"),
                                         F.size("actual").alias("n_holdout")), "Disease")
-              .select("Disease", mid.alias("model_id"), *ORDER_COLS, "coefficients",
+              .select("Disease", mid.alias("model_id"), *ORDER_COLS, "coefficients", "converged",
                       F.col("train").alias("train_values"), F.col("all").alias("all_values"),
                       F.col("train_last").alias("train_end"),
                       F.col("all_last").alias("last_training_date"),
@@ -378,7 +378,7 @@ def train_models(spark: SparkSession, tables_dir: str, run_ts: dt.datetime, toke
     done = wh.read("training_results")
     ok = done.filter(F.col("status") == "ok")
     states = ok.select("model_id", F.col("Disease").alias("disease_code"), *ORDER_COLS,
-                       "coefficients", "train_values", "all_values", "train_end",
+                       "coefficients", "converged", "train_values", "all_values", "train_end",
                        "last_training_date", ts.alias("created_at"))
     run_id = run_id_of(run_ts, token)
     write_run(wh, states.select(*[f.name for f in MODEL_STATES.fields]), "model_states", run_id)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BinaryType, DateType,
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DateType,
                                DoubleType, IntegerType, LongType, MapType,
                                StringType, StructField, StructType,
                                TimestampType)
@@ -98,6 +98,7 @@ MODEL_STATES = _s(("model_id", StringType(), False), ("disease_code", StringType
                   ("sd", IntegerType(), True), ("sq", IntegerType(), True),
                   ("s", IntegerType(), True),
                   ("coefficients", ArrayType(DoubleType()), True),
+                  ("converged", BooleanType(), True),
                   ("train_values", ArrayType(DoubleType()), True),
                   ("all_values", ArrayType(DoubleType()), True),
                   ("train_end", DateType(), True), ("last_training_date", DateType(), True),

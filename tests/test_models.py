@@ -163,3 +163,27 @@ def test_jobs_on_a_random_walk(spark, small_warehouse, tmp_path):
     assert (searched.Disease, searched.Region, searched.status) == ("370", "Maine", "ok")
     fits = models.fit_sarima_series(spark, small_warehouse, grid="closed_form", warehouse=wh).collect()
     assert {r.n_obs for r in fits} == {52}
+
+
+def test_backtests_round_a_random_walk(spark, tmp_path):
+    """A made-up series that rises every week: with order (0,1,0)
+    every test week is forecast as the last validation week."""
+    week = lambda i: dt.date(2024, 1, 6) + dt.timedelta(days=7 * i)
+    rows = [("370", area, i + k, week(i)) for i in range(40) for k, area in enumerate(("Maine", "Ohio"))]
+    spark.createDataFrame([*rows, ("5", "Maine", 1, week(0))], OCCURRENCES).write.parquet(f"{tmp_path}/t/occurrences.parquet")
+    wh = str(tmp_path / "wh")
+    national = models.backtest_sarima(spark, f"{tmp_path}/t", grid=[WALK], warehouse=wh).collect()
+    tested = [i for i in range(40) if week(i) > dt.date(2024, 7, 31)]
+    last = tested[0] - 1
+    assert sorted(national) == [(week(i), "370", 2 * i + 1, 2 * last + 1) for i in tested]
+    regional = models.regional_backtest(spark, f"{tmp_path}/t", grid=[WALK], warehouse=wh).collect()
+    assert sorted(regional) == sorted((week(i), "370", area, i + k, last + k) for i in tested for k, area in enumerate(("Maine", "Ohio")))
+    metrics = spark.read.parquet(f"{wh}/backtest_metrics").first()
+    assert metrics.mse == pytest.approx(sum((2 * (i - last)) ** 2 for i in tested) / len(tested))
+
+
+def test_forecasts_are_stamped_with_the_hour(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    at = dt.datetime(2025, 3, 4, 5, 59, 59, tzinfo=dt.timezone.utc)
+    assert {r.inference_date for r in models.predict_latest(spark, folder, run_ts=at).collect()} == {dt.datetime(2025, 3, 4, 5)}
+    assert {r.inference_date for r in models.predict_latest(spark, folder).collect()} == {dt.datetime(2025, 1, 1)}
