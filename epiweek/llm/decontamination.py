@@ -9,20 +9,22 @@ holds a whole window of an item, its words are marked.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiweek.llm.common import bounded_slices, forget_models
+from epiweek.llm.common import bounded_slices, forget_models, small_side, written
 from epiweek.session import ship_package
 from epiweek.sources.tables import read_table
 
 WINDOW = 13
-# Words of test items in one automaton; more items make further automata,
-# which every text passes in turn.
-WORDS_PER_AUTOMATON = 1_000_000
+# Words of test items in one automaton, which takes just under a kilobyte a word
+# in each Python worker.  More items make further automata.
+WORDS_PER_AUTOMATON = 250_000
 MIN_SHARE = 0.05
 
 # Words are runs of ASCII letters, digits and non-ASCII bytes, in lower case.
@@ -126,58 +128,92 @@ class ItemAutomaton:
         return np.flatnonzero(np.cumsum(hits[:-1]) > 0), items
 
 
-def build_automata(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",
-                   window: int = WINDOW) -> list[ItemAutomaton]:
-    """Automata over the given test set, each of a bounded number of words.
-    Items without words are left out."""
-    automata, items, size = [], [], 0
+def item_automata(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",
+                  window: int = WINDOW) -> Iterator[ItemAutomaton]:
+    """Automata over the given test set, one at a time, each of a bounded
+    number of words (a longer item has its own).  Items without words are
+    left out."""
+    items, size = [], 0
     rows = benchmark.select(F.col(id_col), F.col(text_col).cast("binary")).dropna()
     for item, text in rows.toLocalIterator():
-        text = bytes(text)
-        items.append((item, text))
-        size += text.count(b" ") + 1
-        if size >= WORDS_PER_AUTOMATON:
-            automata.append(ItemAutomaton(items, window))
+        words = len(bytes(text).translate(TO_WORDS).split())
+        if items and size + words > WORDS_PER_AUTOMATON:
+            yield ItemAutomaton(items, window)
             items, size = [], 0
-    return automata + [ItemAutomaton(items, window)] * bool(items)
+        items.append((item, bytes(text)))
+        size += words
+    if items:
+        yield ItemAutomaton(items, window)
 
 
-def find_contamination(text: Column, automata: list[ItemAutomaton], min_share: float = MIN_SHARE) -> Column:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
+                       min_share: float = MIN_SHARE) -> DataFrame:
     """What each text shares with the test items.
 
-    Returns a struct: ``n_words``, ``n_hit`` (words inside an occurring
-    window), ``items`` (ids found, sorted as text), ``contaminated`` (hits
-    make up ``min_share`` of the words or more) and ``kept`` (the text
-    without the characters from the first to the last word of each hit run).
-    A null text has no words and stays null.
-    """
-    sent = _spark_context().broadcast(automata)
-    schema = "n_words long, n_hit long, items array<string>, contaminated boolean, kept string"
+    Returns each row of ``docs`` as a struct ``doc``, beside a struct ``found``:
+    ``n_words``, ``n_hit`` (words inside an occurring window), ``items`` (ids
+    found, sorted as text), ``contaminated`` (hits make up ``min_share`` of the
+    words or more) and ``kept`` (the text without the characters from the first
+    to the last word of each hit run).  A null text has no words and stays null.
 
-    @F.pandas_udf(schema)
+    Workers hold one automaton at a time.  For a test set of several, the texts
+    are read once for each, and only the hits are written in between.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_col).cast("binary").alias("text"))
+    context = docs.sparkSession.sparkContext
+    earlier, sent = [], None
+    for automaton in item_automata(benchmark):
+        if sent:
+            # Equal texts have equal hits, so a digest of the text serves as key.
+            hits = rows.select(F.md5("text").alias("digest"), _hits_of(sent)("text").alias("f")).where("size(f.hits) > 0")
+            earlier.append(written(hits.dropDuplicates(["digest"]).select("digest", "f.*"), "hits"))
+            sent.destroy()
+        sent = context.broadcast(automaton)
+    none = [F.array().cast(t).alias(c) for c, t in (("hits", "array<int>"), ("items", "array<string>"))]
+    if earlier:
+        merged = reduce(DataFrame.union, earlier).groupBy("digest").agg(
+            *[F.flatten(F.collect_list(c)).alias(c) for c in ("hits", "items")])
+        rows = rows.withColumn("digest", F.md5("text")).join(small_side(written(merged, "hits")), "digest", "left")
+        none = [F.coalesce(c, n).alias(c) for c, n in zip(("hits", "items"), none, strict=True)]
+    return rows.select("doc", _summary_of(sent, min_share)("text", *none).alias("found"))
+
+
+def _hits_of(sent: Broadcast):
+    @F.pandas_udf("hits array<int>, items array<string>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         forget_models()
         for batch in batches:
             texts = batch.tolist()
-            rows = [_examine(t, sent.value, min_share) for a, b in bounded_slices(texts) for t in texts[a:b]]
-            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "contaminated", "kept"])
+            found = [sent.value.match((t or b"").translate(TO_WORDS).split()) for a, b in bounded_slices(texts) for t in texts[a:b]]
+            yield pd.DataFrame({"hits": [h for h, _ in found], "items": [sorted(map(str, i)) for _, i in found]})
+
+    # Else the filter on its result would run it a second time.
+    return run.asNondeterministic()
 
-    return run(text.cast("binary"))
 
+def _summary_of(sent: Broadcast | None, min_share: float):
+    @F.pandas_udf("n_words long, n_hit long, items array<string>, contaminated boolean, kept string")
+    def run(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        forget_models()
+        automaton = sent.value if sent else ItemAutomaton([])
+        for batch, hits, items in batches:
+            texts = batch.tolist()
+            rows = [_examine(texts[i], automaton, hits.iloc[i], items.iloc[i], min_share)
+                    for a, b in bounded_slices(texts) for i in range(a, b)]
+            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "contaminated", "kept"])
 
-def _spark_context():
-    return SparkSession.active().sparkContext
+    return run
 
 
-def _examine(text: bytes | None, automata: list[ItemAutomaton], min_share: float) -> tuple:
+def _examine(text: bytes | None, automaton: ItemAutomaton, known_hits: np.ndarray, known_items: np.ndarray,
+             min_share: float) -> tuple:
     if text is None:
         return 0, 0, [], False, None
     words = text.translate(TO_WORDS).split()
-    hit, items = np.zeros(0, np.int64), set()
-    for automaton in automata:
-        positions, found = automaton.match(words)
-        hit = np.union1d(hit, positions)
-        items |= found
+    hit, items = automaton.match(words)
+    if len(known_hits):
+        hit = np.union1d(hit, known_hits)
+    items = {*map(str, items), *known_items}
     kept = text
     if len(hit):
         inside = IN_WORDS[np.frombuffer(text, np.uint8)]
@@ -186,14 +222,13 @@ def _examine(text: bytes | None, automata: list[ItemAutomaton], min_share: float
         ends = [0, *(x for r in runs for x in (edges[r[0], 0], edges[r[-1], 1])), len(text)]
         kept = b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True))
     contaminated = len(hit) > 0 and len(hit) >= min_share * len(words)
-    return len(words), len(hit), sorted(map(str, items)), contaminated, kept.decode("utf-8", "replace")
+    return len(words), len(hit), sorted(items), contaminated, kept.decode("utf-8", "replace")
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that lie in windows of benchmark items."""
     ship_package(spark)
-    automata = build_automata(read_table(spark, tables_dir, "benchmark"))
-    docs = read_table(spark, tables_dir, "documents")
-    return (docs.select("doc_id", find_contamination(F.col("text"), automata).alias("f"))
-            .select("doc_id", "f.n_words", "f.n_hit", F.size("f.items").cast("long").alias("n_items"),
-                    F.sha2(F.array_join("f.items", ","), 256).alias("items_sha256"), "f.contaminated"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return find_contamination(docs, read_table(spark, tables_dir, "benchmark")).select(
+        "doc.doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), "found.contaminated")

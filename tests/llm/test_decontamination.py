@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from epiweek.llm import decontamination
-from epiweek.llm.decontamination import ItemAutomaton, build_automata, find_contamination
+from epiweek.llm.decontamination import ItemAutomaton, find_contamination
 
 WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -40,8 +42,7 @@ def test_texts(spark, documents, monkeypatch):
     docs = documents(list(enumerate(texts)))
 
     def result():
-        found = find_contamination(docs.text, build_automata(bench))
-        return [r.f for r in docs.select("doc_id", found.alias("f")).orderBy("doc_id").collect()]
+        return [r.found for r in find_contamination(docs, bench).orderBy("doc.doc_id").collect()]
 
     rows = result()
     assert [r.n_hit for r in rows] == [20, 0, 0, 0, 2, 20]
@@ -51,4 +52,14 @@ def test_texts(spark, documents, monkeypatch):
     assert rows[1].kept is None and rows[3].kept == "nothing here"
     monkeypatch.setattr(decontamination, "WORDS_PER_AUTOMATON", 1)
     assert result() == rows
-    assert build_automata(bench.limit(0)) == []
+    # Passages of several items in one text, which is there twice.
+    docs = documents([(1, f"{passage} and two words"), (2, f"{passage} and two words"), (2, None)])
+    rows = result()
+    assert [(r.n_hit, r["items"]) for r in rows if r.n_words] == [(22, ["1", "2"])] * 2 and len(rows) == 3
+
+
+def test_without_items_nothing_is_found(spark, documents):
+    bench = spark.createDataFrame([], "item_id long, text string")
+    docs = documents([(1, "some text"), (2, None)]).withColumn("found", F.lit(7))
+    rows = find_contamination(docs, bench).orderBy("doc.doc_id").collect()
+    assert [(r.doc.found, r.found.n_words, r.found.n_hit, r.found.kept) for r in rows] == [(7, 2, 0, "some text"), (7, 0, 0, None)]
