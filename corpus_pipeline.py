@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiweek.llm.common import small_side, written
-from epiweek.llm.decontamination import build_automata, find_contamination
+from epiweek.llm.decontamination import find_contamination
 from epiweek.llm.repeated_passages import find_repeats, keep_characters
 from epiweek.llm.sentence_pieces import default_model, encode_documents
 from epiweek.llm.similar_documents import similar_groups
@@ -61,8 +61,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep the documents in which benchmark passages make up less than a
     twentieth of the words."""
     ship_package(spark)
-    automata = build_automata(read_table(spark, sf_dir, "benchmark"))
-    return docs.where(~find_contamination(F.col("text"), automata).contaminated)
+    return find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("NOT found.contaminated").select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
