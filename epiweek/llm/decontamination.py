@@ -159,13 +159,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     Workers hold one automaton at a time.  For a test set of several, the texts
     are read once for each, and only the hits are written in between.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    text = F.col("doc")[text_col].cast("binary")
     context = docs.sparkSession.sparkContext
     earlier, sent = [], None
     for automaton in item_automata(benchmark):
         if sent:
             # Equal texts have equal hits, so a digest of the text serves as key.
-            hits = rows.select(F.md5("text").alias("digest"), _hits_of(sent)("text").alias("f")).where("size(f.hits) > 0")
+            hits = rows.select(F.md5(text).alias("digest"), _hits_of(sent)(text).alias("f")).where("size(f.hits) > 0")
             earlier.append(written(hits.dropDuplicates(["digest"]).select("digest", "f.*"), "hits"))
             sent.destroy()
         sent = context.broadcast(automaton)
@@ -173,9 +174,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     if earlier:
         merged = reduce(DataFrame.union, earlier).groupBy("digest").agg(
             *[F.flatten(F.collect_list(c)).alias(c) for c in ("hits", "items")])
-        rows = rows.withColumn("digest", F.md5("text")).join(small_side(written(merged, "hits")), "digest", "left")
+        rows = rows.withColumn("digest", F.md5(text)).join(small_side(written(merged, "hits")), "digest", "left")
         none = [F.coalesce(c, n).alias(c) for c, n in zip(("hits", "items"), none, strict=True)]
-    return rows.select("doc", _summary_of(sent, min_share)("text", *none).alias("found"))
+    return rows.select("doc", _summary_of(sent, min_share)(text, *none).alias("found"))
 
 
 def _hits_of(sent: Broadcast):
