@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from epiweek.operators.series import staging_duplicate_keys
+from epiweek.operators.series import ignored_revisions, staging_duplicate_keys
 from epiweek.schemas import OCCURRENCES
 from tests.frames import spark_rows
 
-WEEK = dt.date(2024, 1, 6)
+WEEK, NEXT = dt.date(2024, 1, 6), dt.date(2024, 1, 13)
 
 
 def shuffles(df) -> int:
@@ -22,3 +22,13 @@ def test_duplicate_keys(spark):
     found = staging_duplicate_keys(spark.createDataFrame(rows, OCCURRENCES))
     assert shuffles(found) == 1
     assert spark_rows(found) == [("370", "Maine", WEEK, 3, 2, 4, 7), ("370", "Ohio", WEEK, 2, 1, 2, 2)]
+
+
+def test_ignored_revisions(spark):
+    staging = spark.createDataFrame([("370", "Maine", 4, WEEK), ("370", "Maine", 9, WEEK), ("370", "Ohio", 2, WEEK)], OCCURRENCES)
+    sent = [("a", "Maine", 4, WEEK), ("a", "Maine", 5, WEEK), ("b", "Maine", 5, WEEK), ("b", "Maine", 5, WEEK), ("b", "Ohio", 2, WEEK),
+            ("b", "Utah", 3, WEEK), ("b", "Ohio", 3, NEXT)]
+    batches = spark.createDataFrame([("370", area, n, day, job) for job, area, n, day in sent], "Disease string, Region string, Current_Week_Occurrence_Count bigint, Date date, job_id string")
+    found = ignored_revisions(batches, staging)
+    assert shuffles(found) == 1
+    assert spark_rows(found) == [("a", "370", "Maine", WEEK, 5, 4, 9), ("b", "370", "Maine", WEEK, 5, 4, 9)]
