@@ -16,16 +16,12 @@ All rows of the winning job that share a key land, equal or not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiweek.operators.plan_utils import bounded_broadcast
+from epiweek.operators.plan_utils import PREFILTER_MAX_PAIRS, bounded_broadcast
 from epiweek.schemas import KEY
 
-# Most (Disease, Date) pairs a batch may touch before the staging side is no
-# longer pre-filtered with a broadcast semi join.
-PREFILTER_MAX_PAIRS = 5_000_000
-
 
 def staging_keys_for(staging: DataFrame, batch: DataFrame) -> DataFrame:
     """Staging keys restricted to the (Disease, Date) pairs of a batch.
@@ -45,19 +41,16 @@ def insert_new(batch: DataFrame, staging: DataFrame,
 
     ``order_cols`` give each batch row its job's position (ascending); when
     given, a new key is taken from the earliest job that carries it.  The
-    earliest position per key is a grouped minimum, combined map-side, and
-    joined back on the key; a key repeated across a large share of the batch
-    is split by adaptive execution's skew-join handling rather than landing
-    in one task.
+    earliest position is a window over the key, which finds the rows already
+    dealt out and sorted by the anti join.
     """
     existing = staging_keys_for(staging, batch)
     fresh = batch.join(existing, KEY, "left_anti")
     if not order_cols:
         return fresh
     order = F.struct(*[F.col(c) for c in order_cols])
-    tagged = fresh.withColumn("_order", order)
-    first = tagged.groupBy(*KEY).agg(F.min("_order").alias("_order"))
-    return tagged.join(first, KEY + ["_order"], "left_semi").drop("_order")
+    first = F.min(order).over(Window.partitionBy(*KEY))
+    return fresh.withColumn("_first", first).filter(order == F.col("_first")).drop("_first")
 
 
 def job_positions(rows: DataFrame, by: str = "fetched_at") -> DataFrame:

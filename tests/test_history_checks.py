@@ -1,11 +1,12 @@
-"""History checks shuffle the rows once, by key."""
+"""History checks and insert-only loads shuffle the rows once, by key."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from epiweek.operators.loads import insert_new
 from epiweek.operators.series import ignored_revisions, staging_duplicate_keys
-from epiweek.schemas import OCCURRENCES
+from epiweek.schemas import KEY, OCCURRENCES
 from tests.frames import spark_rows
 
 WEEK, NEXT = dt.date(2024, 1, 6), dt.date(2024, 1, 13)
@@ -32,3 +33,17 @@ def test_ignored_revisions(spark):
     found = ignored_revisions(batches, staging)
     assert shuffles(found) == 1
     assert spark_rows(found) == [("a", "370", "Maine", WEEK, 5, 4, 9), ("b", "370", "Maine", WEEK, 5, 4, 9)]
+
+
+def test_new_keys_come_from_the_earliest_job(spark):
+    staging = spark.createDataFrame([("370", "Maine", 4, WEEK)], OCCURRENCES)
+    batch = spark.createDataFrame([("370", "Maine", 5, WEEK, 1), ("370", "Ohio", 6, WEEK, 2), ("370", "Ohio", 7, WEEK, 2), ("370", "Ohio", 8, WEEK, 3)],
+                                  "Disease string, Region string, Current_Week_Occurrence_Count bigint, Date date, job int")
+    # Every side of a join is dealt out, so that no broadcast hides a shuffle.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = insert_new(batch, staging, order_cols=["job"])
+        assert shuffles(found) == 2
+        assert spark_rows(found.select(*KEY, "Current_Week_Occurrence_Count")) == [("370", "Ohio", WEEK, 6), ("370", "Ohio", WEEK, 7)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
