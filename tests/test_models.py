@@ -187,3 +187,22 @@ def test_forecasts_are_stamped_with_the_hour(spark, data_dir):
     at = dt.datetime(2025, 3, 4, 5, 59, 59, tzinfo=dt.timezone.utc)
     assert {r.inference_date for r in models.predict_latest(spark, folder, run_ts=at).collect()} == {dt.datetime(2025, 3, 4, 5)}
     assert {r.inference_date for r in models.predict_latest(spark, folder).collect()} == {dt.datetime(2025, 1, 1)}
+
+
+def test_forecasts_read_each_series_once(spark, warehouse):
+    from epiweek.plans.models import fit_forecast
+    from epiweek.sources.warehouse import Warehouse
+
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    weeks = [dt.date(2024, 1, 6) + dt.timedelta(7 * i) for i in range(3)]
+    rows = spark.sparkContext.parallelize([("370", [1.0, 2.0, 5.0], weeks), ("5", [4.0, 4.0, 3.0], weeks)], 1).map(count)
+    packed = spark.createDataFrame(rows, "Disease string, train array<double>, train_dates array<date>")
+    steps = fit_forecast(packed, ["Disease"], (0, 1, 0, 0, 0, 0, 4), 2, True, Warehouse(spark, warehouse), "fits").collect()
+    assert sorted((r.Disease, r.Date, r.forecast) for r in steps) == [
+        (code, weeks[-1] + dt.timedelta(7 * i), last) for code, last in (("370", 5.0), ("5", 3.0)) for i in (1, 2)]
+    assert read.value == 2
