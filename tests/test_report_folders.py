@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from epiweek.plans.loads import parse_job_folders
+from epiweek.sources.report_folders import read_report_folders
 from tests.test_reports import GOOD
 
 
@@ -36,3 +37,17 @@ def test_jobs_without_reports_are_errors(spark, landing):
     for job in ("none", "unknown"):
         with pytest.raises(FileNotFoundError):
             parse_job_folders(spark, landing, job)
+
+
+def test_tasks_list_the_files(spark, landing, tmp_path):
+    """The plan holds no file names, yet reads what Spark's own reader reads."""
+    for path in ("job2/.hidden.txt", "job2/_part.txt", "job2/_a=1.txt", "job2/deeper/b_table6.txt", "_job/table7.txt", "top_table8.txt"):
+        (tmp_path / "table77" / path).parent.mkdir(exist_ok=True)
+        (tmp_path / "table77" / path).write_bytes(b"made up")
+    files = read_report_folders(spark, landing)
+    assert files.inputFiles() == []
+    known = (spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").option("recursiveFileLookup", True).load(landing)
+             .select("path", "content", "modificationTime").collect())
+    assert len(known) == 7
+    assert sorted((r.path, bytes(r.body), r.fetched_at) for r in files.collect()) == sorted(
+        ("/".join(r.path.split("/")[-2:]), bytes(r.content), r.modificationTime) for r in known)
