@@ -89,19 +89,21 @@ def _line_records(keep_subtotals: bool) -> Column:
     tail = F.slice("lines", FIRST_DATA_LINE + 1,
                    F.greatest(F.size("lines") - FIRST_DATA_LINE, F.lit(0)))
 
-    def record(line, i):
-        stripped = strip(line)
-        fields = F.split(stripped, "\t", -1)
-        region = strip(F.get(fields, 0))
-        keep = (stripped != "") & ~line.startswith("Total") & (F.size(fields) >= 2)
-        if not keep_subtotals:
-            keep = keep & ~region.isin(SUBTOTAL_LABELS)
-        return F.struct(keep.alias("keep"), F.lit(None).cast("string").alias("reason"),
+    # Each step is its own array, so that a line is stripped and split once.
+    def split(line):
+        return F.struct((~line.startswith("Total")).alias("keep"), F.split(strip(line), "\t", -1).alias("fields"))
+
+    def record(x, i):
+        return F.struct(x["keep"].alias("keep"), F.lit(None).cast("string").alias("reason"),
                         (i + FIRST_DATA_LINE).cast("int").alias("line_no"),
-                        region.alias("Region"), F.get(fields, 1).alias("cell"),
-                        F.size(fields).alias("n_fields"))
+                        strip(F.get(x["fields"], 0)).alias("Region"), F.get(x["fields"], 1).alias("cell"),
+                        F.size(x["fields"]).alias("n_fields"))
+
+    def kept(r):
+        keep = r["keep"] & (r["n_fields"] >= 2)
+        return keep if keep_subtotals else keep & ~r["Region"].isin(SUBTOTAL_LABELS)
 
-    return F.filter(F.transform(tail, record), lambda r: r["keep"])
+    return F.filter(F.transform(F.transform(tail, split), record), kept)
 
 
 def _valid_lines(scanned: DataFrame, keep_subtotals: bool) -> DataFrame:

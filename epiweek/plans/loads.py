@@ -95,8 +95,9 @@ def load_batches(batches: DataFrame, positions: DataFrame, staging: LayeredTable
     Returns the appended rows.
     """
     ordered = batches.join(positions, "job_id", "inner")
-    last = positions.orderBy(F.col("job_started").desc(), F.col("job_id").desc()).limit(1)
-    wh.overwrite(ordered.join(last.select("job_id"), "job_id", "left_semi")
+    last = positions.orderBy(F.col("job_started").desc(), F.col("job_id").desc()).first()
+    # By its id, only the last job's own batch is read.
+    wh.overwrite(batches.filter(F.col("job_id") == F.lit(last and last.job_id))
                  .select(*BATCH_COLUMNS, "job_id"), "raw")
     new = L.insert_new(ordered, staging.read(), order_cols=["job_started", "job_id"])
     load_id = staging.append(new.select(*BATCH_COLUMNS, "job_id"))
@@ -121,7 +122,9 @@ def ingest_reports(files: DataFrame, staging: LayeredTable, wh: Warehouse) -> Da
     batches = stored.filter(F.col("reason").isNull()).select(*BATCH_COLUMNS, "job_id")
     positions = (files.groupBy("job_id").agg(F.min("fetched_at").alias("job_started"))
                  .join(batches.select("job_id").distinct(), "job_id", "left_semi"))
-    return load_batches(batches, bounded_broadcast(positions), staging, wh)
+    # Stored, so that each use reads a row per job instead of all batches.
+    wh.overwrite(positions, "job_positions")
+    return load_batches(batches, bounded_broadcast(wh.read("job_positions")), staging, wh)
 
 
 def weekly_ingest(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:

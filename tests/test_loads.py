@@ -61,3 +61,5 @@ def test_report_ingest_twice_appends_once(spark, warehouse):
     assert ingest_reports(files, staging, wh).count() == 0
     assert wh.read("quarantine").count() == 1
     assert {r.job_id for r in wh.read("raw").collect()} == {"j2"}
+    # One row per job with data rows, so that no later step looks for them in the batches.
+    assert {(r.job_id, r.job_started) for r in wh.read("job_positions").collect()} == {("j1", ts), ("j2", ts + dt.timedelta(days=1))}
